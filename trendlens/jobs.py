@@ -118,3 +118,50 @@ def load_category_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_items_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _items_by_position(read_category_docs(spark, tables_dir))
+
+
+# ---- landing files and the batch job
+
+
+def _feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.sources.landing_csv import read_feed_files_table
+    from trendlens.sources.tables import table_path
+
+    return read_feed_files_table(spark, table_path(tables_dir, "feed_files"))
+
+
+def ingest_feed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every landing file, write the typed rows as a Parquet table and return that table."""
+    from trendlens.session import new_work_dir
+    from trendlens.sources.landing_csv import ingest_feed_csv as _ingest
+
+    out = new_work_dir(spark, "typed_landing_feed")
+    _ingest(_feed_files(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def csv_landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.sources.landing_csv import csv_landing_file_audit as _audit
+
+    return _audit(_feed_files(spark, tables_dir))
+
+
+def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch job into a fresh output folder under the checkpoint folder."""
+    from trendlens.plans.batch_reports import run_reports as _run
+    from trendlens.session import new_work_dir
+
+    return _run(spark, _feed_files(spark, tables_dir), read_category_docs(spark, tables_dir),
+                new_work_dir(spark, "reports"))
+
+
+def daily_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily refresh over the files landed so far, then once more with nothing new."""
+    from trendlens.plans.batch_reports import refresh_reports
+    from trendlens.session import new_work_dir
+
+    state = new_work_dir(spark, "daily_refresh")
+    files = _feed_files(spark, tables_dir)
+    docs = read_category_docs(spark, tables_dir)
+    refresh_reports(spark, files, docs, state)
+    return refresh_reports(spark, files, docs, state)
