@@ -165,3 +165,162 @@ def daily_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = read_category_docs(spark, tables_dir)
     refresh_reports(spark, files, docs, state)
     return refresh_reports(spark, files, docs, state)
+
+
+# ---- videos, channels, categories, tags, feed quality
+
+from trendlens.plans import categories as _cat
+from trendlens.plans import channels as _chan
+from trendlens.plans import feed_quality as _qual
+from trendlens.plans import tags as _tags
+from trendlens.plans import videos as _vid
+
+
+def video_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.video_lifetime_summary(typed_feed(spark, tables_dir))
+
+
+def daily_view_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.daily_view_gain(typed_feed(spark, tables_dir))
+
+
+def falling_counter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.falling_counter_report(typed_feed(spark, tables_dir))
+
+
+def longest_trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.longest_trending_streaks(typed_feed(spark, tables_dir))
+
+
+def new_videos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.new_videos_per_day(typed_feed(spark, tables_dir))
+
+
+def daily_top_videos_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.daily_top_videos_by_views(typed_feed(spark, tables_dir))
+
+
+def weekly_top_videos_by_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.weekly_top_videos_by_gain(typed_feed(spark, tables_dir))
+
+
+def title_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.title_change_history(typed_feed(spark, tables_dir))
+
+
+def video_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.video_attribute_history(typed_feed(spark, tables_dir))
+
+
+def sample_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vid.sample_videos(read_trend_snapshots(spark, tables_dir))
+
+
+def channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _chan.channel_summary(typed_feed(spark, tables_dir))
+
+
+def top_channels_by_views_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _chan.top_channels_by_views_per_category(typed_feed(spark, tables_dir))
+
+
+def channel_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _chan.channel_title_variants(typed_feed(spark, tables_dir))
+
+
+def like_ratio_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _chan.like_ratio_per_channel(typed_feed(spark, tables_dir))
+
+
+def channel_weekly_view_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _chan.channel_weekly_view_gain(typed_feed(spark, tables_dir))
+
+
+def category_daily_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.category_daily_trending(typed_feed(spark, tables_dir), names(spark, tables_dir))
+
+
+def category_share_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.category_share_per_period(typed_feed(spark, tables_dir), names(spark, tables_dir))
+
+
+def videos_with_category_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.videos_with_category_changes(typed_feed(spark, tables_dir))
+
+
+def unknown_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.unknown_category_report(typed_feed(spark, tables_dir), names(spark, tables_dir))
+
+
+def category_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.category_title_conflicts(read_category_docs(spark, tables_dir))
+
+
+def category_document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.category_document_validation(read_category_docs(spark, tables_dir))
+
+
+def engagement_rate_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.engagement_rate_per_category(typed_feed(spark, tables_dir), names(spark, tables_dir))
+
+
+def disabled_features_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.disabled_features_share(read_trend_snapshots(spark, tables_dir))
+
+
+def time_to_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.time_to_trend(typed_feed(spark, tables_dir))
+
+
+def publish_hour_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cat.publish_hour_histogram(typed_feed(spark, tables_dir))
+
+
+def top_tags_per_period_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tags.top_tags_per_period_normalized(typed_feed(spark, tables_dir))
+
+
+def tag_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tags.tag_weekly_usage(typed_feed(spark, tables_dir))
+
+
+def rising_tags_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tags.rising_tags_per_period(typed_feed(spark, tables_dir))
+
+
+def tag_cooccurrence_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tags.tag_cooccurrence_top_pairs(typed_feed(spark, tables_dir))
+
+
+def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write typed valid rows and the quarantine as tables; return the quarantine."""
+    from trendlens.session import new_work_dir
+
+    out = new_work_dir(spark, "validated_feed")
+    return _qual.write_validated(read_trend_snapshots(spark, tables_dir), f"{out}/valid", f"{out}/quarantine")
+
+
+def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _qual.feed_quality_summary(read_trend_snapshots(spark, tables_dir))
+
+
+def dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _qual.dedupe_snapshots(read_trend_snapshots(spark, tables_dir))
+
+
+def duplicate_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _qual.duplicate_day_report(read_trend_snapshots(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _qual.late_arrival_report(typed_feed(spark, tables_dir))
+
+
+def merge_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the whole feed into a fresh keyed table, then merge it again (a rerun changes nothing)."""
+    from trendlens.session import new_work_dir
+
+    table = new_work_dir(spark, "landed_rows")
+    raw = read_trend_snapshots(spark, tables_dir)
+    _qual.merge_batch(spark, table, raw)
+    return _qual.merge_batch(spark, table, raw)

@@ -5,22 +5,33 @@ returns over views named `trend_snapshots` and `category_docs`. The test
 suite runs both and compares the rows.
 """
 
-# The typed feed: yy.dd.MM dates in 20yy, trimmed integer counters, else null.
-TYPED_FEED_SQL = r"""
-feed AS (
+# Shape of an ISO-8601 instant (date, 'T', time, optional fraction, zone).
+INSTANT_SHAPE_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+
+def typed_feed_cte(source: str = "trend_snapshots", name: str = "feed") -> str:
+    """CTE typing a raw feed relation: yy.dd.MM dates in 20yy, trimmed integer counters, else null."""
+    return rf"""
+{name} AS (
   SELECT video_id,
-    CASE WHEN regexp_full_match(trending_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{2}')
+    CASE WHEN regexp_full_match(trending_date, '[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{2}}')
          THEN CAST(try_strptime('20' || trending_date, '%Y.%d.%m') AS DATE) END AS trending_date,
     title, channel_title, category_id, tags, description, thumbnail_link,
     CASE WHEN regexp_full_match(views, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(views) AS BIGINT) END AS views,
     CASE WHEN regexp_full_match(likes, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(likes) AS BIGINT) END AS likes,
     CASE WHEN regexp_full_match(dislikes, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(dislikes) AS BIGINT) END AS dislikes,
-    CASE WHEN regexp_full_match(comment_count, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(comment_count) AS BIGINT) END AS comment_count,
-    publish_time AS publish_time_text,
+    CASE WHEN regexp_full_match(comment_count, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(comment_count) AS BIGINT) END
+      AS comment_count,
+    CASE WHEN regexp_full_match(publish_time, '{INSTANT_SHAPE_SQL}') THEN TRY_CAST(publish_time AS TIMESTAMPTZ) END
+      AS publish_time,
     comments_disabled, ratings_disabled, video_error_or_removed, ingested_at
-  FROM trend_snapshots
+  FROM {source}
 )"""
 
+
+# The typed feed over the raw snapshot table.
+TYPED_FEED_SQL = typed_feed_cte()
+
 # Category id to title, one row per id.
 CATEGORY_NAMES_SQL = r"""
 names AS (
