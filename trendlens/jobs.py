@@ -324,3 +324,41 @@ def merge_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_trend_snapshots(spark, tables_dir)
     _qual.merge_batch(spark, table, raw)
     return _qual.merge_batch(spark, table, raw)
+
+
+# ---- approximate answers
+
+from trendlens.plans import approximate as _approx
+
+
+def approx_distinct_channels_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_distinct_channels_per_day(typed_feed(spark, tables_dir))
+
+
+def approx_distinct_videos_per_tag_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_distinct_videos_per_tag_period(typed_feed(spark, tables_dir))
+
+
+def approx_view_quantiles_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_view_quantiles_per_category(typed_feed(spark, tables_dir))
+
+
+def approx_heavy_hitter_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_heavy_hitter_tags(typed_feed(spark, tables_dir))
+
+
+# ---- graphs
+
+from trendlens.plans import graphs as _graphs
+
+
+def channel_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _graphs.channel_identity_groups(typed_feed(spark, tables_dir))
+
+
+def channel_tag_similarity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _graphs.channel_tag_similarity_components(typed_feed(spark, tables_dir))
+
+
+def tag_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _graphs.tag_cooccurrence_rank(typed_feed(spark, tables_dir))
