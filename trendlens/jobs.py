@@ -362,3 +362,24 @@ def channel_tag_similarity_components(spark: SparkSession, tables_dir: str) -> D
 
 def tag_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _graphs.tag_cooccurrence_rank(typed_feed(spark, tables_dir))
+
+
+# ---- learned models
+
+from trendlens.plans import models as _models
+
+
+def predict_trending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _models.predict_trending_days(typed_feed(spark, tables_dir))
+
+
+def classify_category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _models.classify_category_from_text(typed_feed(spark, tables_dir), names(spark, tables_dir))
+
+
+def forecast_next_day_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _models.forecast_next_day_views(typed_feed(spark, tables_dir))
+
+
+def video_growth_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _models.video_growth_clusters(typed_feed(spark, tables_dir))
