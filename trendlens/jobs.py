@@ -383,3 +383,74 @@ def forecast_next_day_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def video_growth_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _models.video_growth_clusters(typed_feed(spark, tables_dir))
+
+
+# ---- streaming jobs, run over the snapshot table as it stands
+#
+# Each entry streams the table's file through the job (a restartable
+# micro-batch query with an available-now trigger), runs it a second time
+# to show that a restart reads nothing twice, and returns the job's result
+# table. In production the same start_* functions read a landing folder.
+
+from trendlens.streaming import feed_streams as _streams
+from trendlens.streaming.sources import feed_files_stream, snapshot_stream
+from trendlens.streaming.tables import run_until_caught_up
+
+
+def _stream_twice(spark: SparkSession, tables_dir: str, name: str, start, table: str = "trend_snapshots") -> str:
+    from trendlens.session import new_work_dir
+
+    out = new_work_dir(spark, name)
+    for _ in range(2):
+        source = (feed_files_stream if table == "feed_files" else snapshot_stream)(
+            spark, tables_dir, file_glob=f"{table}.parquet"
+        )
+        run_until_caught_up(start(source, out))
+    return out
+
+
+def stream_ingest_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_twice(spark, tables_dir, "stream_ingest", _streams.start_ingest_feed_files, "feed_files")
+    return _streams.read_ingested_feed(spark, out)
+
+
+def stream_dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_twice(spark, tables_dir, "stream_dedupe", _streams.start_dedupe_snapshots)
+    return _streams.read_deduped(spark, out)
+
+
+def stream_late_rows_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_twice(spark, tables_dir, "stream_quarantine", _streams.start_late_rows_quarantine)
+    return _streams.read_quarantine(spark, out)
+
+
+def stream_first_trending_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_twice(spark, tables_dir, "stream_alerts", _streams.start_first_trending_alerts)
+    return _streams.read_alerts(spark, out)
+
+
+def stream_video_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_twice(spark, tables_dir, "stream_latest", _streams.start_video_latest_state)
+    return _streams.read_video_latest_state(spark, out)
+
+
+def stream_running_top_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_twice(spark, tables_dir, "stream_top_channels", _streams.start_running_top_channels)
+    return _streams.read_running_top_channels(spark, out)
+
+
+def stream_daily_channel_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the table, then close the remaining days: the input is complete."""
+    out = _stream_twice(spark, tables_dir, "stream_daily_channel", _streams.start_daily_channel_views)
+    _streams.close_daily_channel_views(spark, out, final=True)
+    return _streams.read_daily_channel_views(spark, out)
+
+
+def stream_weekly_category_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the table, then close the remaining weeks: the input is complete."""
+    dim = names(spark, tables_dir)
+    out = _stream_twice(
+        spark, tables_dir, "stream_weekly", lambda rows, o: _streams.start_weekly_category_gain(rows, dim, o)
+    )
+    _streams.close_weekly_category_gain(spark, dim, out, final=True)
+    return _streams.read_weekly_category_gain(spark, out)
