@@ -454,3 +454,55 @@ def stream_weekly_category_gain(spark: SparkSession, tables_dir: str) -> DataFra
     )
     _streams.close_weekly_category_gain(spark, dim, out, final=True)
     return _streams.read_weekly_category_gain(spark, out)
+
+
+# ---- building blocks, each over the whole feed
+
+from trendlens.plans import building_blocks as _bb
+
+
+def write_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the top channels document as JSON under a fresh folder and read it back."""
+    from trendlens.plans.batch_reports import write_report_json as _write
+    from trendlens.session import new_work_dir
+
+    out = new_work_dir(spark, "report_json")
+    _write(reports.top_channels_by_views_document(typed_feed(spark, tables_dir)), out)
+    return spark.read.json(out)
+
+
+project_snapshots = _bb.project_snapshots
+cast_counters = _bb.cast_counters
+filter_min_views = _bb.filter_min_views
+having_min_snapshots = _bb.having_min_snapshots
+pack_struct = _bb.pack_struct
+nested_field_access = _bb.nested_field_access
+join_top_keys_to_detail = _bb.join_top_keys_to_detail
+join_latest_with_history = _bb.join_latest_with_history
+lookup_category_left = _bb.lookup_category_left
+lookup_category_inner = _bb.lookup_category_inner
+join_video_channels = _bb.join_video_channels
+count_per_key = _bb.count_per_key
+sum_per_key = _bb.sum_per_key
+date_span_per_key = _bb.date_span_per_key
+collect_per_key = _bb.collect_per_key
+collect_document = _bb.collect_document
+distinct_rows = _bb.distinct_rows
+counter_gain_per_bucket = _bb.counter_gain_per_bucket
+tumbling_day_buckets = _bb.tumbling_day_buckets
+list_periods = _bb.list_periods
+latest_row_per_key = _bb.latest_row_per_key
+best_row_per_key = _bb.best_row_per_key
+winner_per_period = _bb.winner_per_period
+top_n_per_group = _bb.top_n_per_group
+global_top_k = _bb.global_top_k
+sort_by_period = _bb.sort_by_period
+strip_tag_quotes = _bb.strip_tag_quotes
+split_tags = _bb.split_tags
+explode_tags = _bb.explode_tags
+array_range = _bb.array_range
+like_ratio = _bb.like_ratio
+week_bounds = _bb.week_bounds
+parse_trending_date = _bb.parse_trending_date_values
+flatten_categories = load_category_dimension
+zip_arrays = category_items_by_position

@@ -115,3 +115,8 @@ def refresh_reports(spark: SparkSession, files: DataFrame, category_docs: DataFr
             "overwrite"
         ).parquet(f"{state_dir}/current")
     return document_entries(spark, out_dir)
+
+
+def write_report_json(doc: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a one-row report document as one JSON object (null fields are omitted)."""
+    doc.coalesce(1).write.mode(mode).json(path)

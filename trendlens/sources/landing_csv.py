@@ -146,3 +146,15 @@ def files_ready_for_ingest(files: DataFrame) -> DataFrame:
 def held_back_files(files: DataFrame) -> DataFrame:
     """Files missing an expected column, with the audit row explaining why."""
     return csv_landing_file_audit(files).where(F.size("missing_columns") > 0)
+
+
+def read_snapshots_csv(spark: SparkSession, path: str, escape: str = '"', **options) -> DataFrame:
+    """A headered snapshot CSV whose quoted fields may span lines, every value kept as text.
+
+    Header names are stripped of surrounding white space (a CRLF file can
+    leave a carriage return on the last name). Quotes inside quoted fields
+    are doubled by default; pass escape='\\\\' for backslash-escaped files.
+    """
+    settings = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **options}
+    df = spark.read.csv(path, header=True, multiLine=True, escape=escape, inferSchema=False, **settings)
+    return df.toDF(*[c.strip() for c in df.columns])
