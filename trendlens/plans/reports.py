@@ -12,9 +12,14 @@
 6. Top videos by like ratio: per known category, the 10 videos with the
    best likes-to-dislikes ratio above 100,000 views.
 
-Design: rankings run on counts and sums first; id lists are built only
-for the winners (a broadcast of at most k keys), so no list is built for
-a group that is then thrown away.
+Design: each report reads the feed once. Counts, sums and id lists are
+built in the same map-side-combined aggregation, and rankings cut per
+group before the final shuffle. An id list only grows large for a group
+with many members, which is what a top-k keeps anyway; re-reading the
+feed to build lists for the winners alone would cost a second full scan.
+The top-video reports are the exception by design: a first pass reads
+only the video_id column to pick the k videos, and a second pass keeps
+just their rows through a broadcast of k keys.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from trendlens.functions.tags import raw_tags, strip_quotes
 from trendlens.operators.documents import collect_document, sorted_struct_list
 from trendlens.operators.gains import counter_gain
 from trendlens.operators.ranking import first_row_per_key, top_k, top_n_per_group
-from trendlens.plans.common import join_null_safe, latest_order, latest_rows, neg, with_category_name
+from trendlens.plans.common import latest_rows, neg, with_category_name
 
 TOP_VIDEOS = 10
 TOP_CHANNELS_BY_VIEWS = 20
@@ -50,11 +55,12 @@ def top_trending_video_ids(feed: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
 def top_trending_videos(feed: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
     """The k most-seen videos with their latest title, description and counters."""
     top = top_trending_video_ids(feed, k)
-    # At most k keys: a proven bound, so the feed is filtered map-side.
-    rows = feed.join(F.broadcast(top.select("video_id")), "video_id")
+    # At most k keys: a proven bound, so the feed is filtered map-side and
+    # rank and count ride along, with no second join back to the ranking.
+    rows = feed.join(F.broadcast(top), "video_id")
     extra = [F.col(c).asc_nulls_last() for c in ("description", "likes", "dislikes")]
     latest = latest_rows(rows, extra=extra)
-    return top.join(latest, "video_id").select(
+    return latest.select(
         F.col("rank").cast("int").alias("rank"),
         "video_id",
         "snapshot_rows",
@@ -139,15 +145,13 @@ def top_category_per_bucket(
 ) -> DataFrame:
     """The category with the most in-bucket view gain, one row per bucket, with its video ids."""
     gains = _bucket_gains(feed, bucket, min_rows)
-    winners = top_n_per_group(_category_totals(gains), ["bucket_start"], _category_order(), 1).drop("rank")
-    # Build id lists for the winners only: one category per bucket.
-    ids = join_null_safe(
-        gains.select("bucket_start", "category_id", "video_id"),
-        winners.select("bucket_start", "category_id"),
-        ["bucket_start", "category_id"],
-    ).groupBy("bucket_start", "category_id").agg(F.sort_array(F.collect_list("video_id")).alias("video_ids"))
-    out = join_null_safe(winners, ids, ["bucket_start", "category_id"])
-    return with_category_name(out, names)
+    totals = gains.groupBy("bucket_start", "bucket_end", "category_id").agg(
+        F.count(F.lit(1)).alias("number_of_videos"),
+        F.sum("gain").alias("total_views"),
+        F.sort_array(F.collect_list("video_id")).alias("video_ids"),
+    )
+    winners = top_n_per_group(totals, ["bucket_start"], _category_order(), 1).drop("rank")
+    return with_category_name(winners, names)
 
 
 def weekly_top_category(feed: DataFrame, names: DataFrame) -> DataFrame:
@@ -213,18 +217,14 @@ def _tag_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def _top_tags(pieces: DataFrame, k: int, distinct_ids: bool) -> DataFrame:
-    counts = pieces.groupBy("period_start", "tag").agg(F.count(F.lit(1)).alias("number_of_videos"))
+def _top_tags(pieces: DataFrame, k: int) -> DataFrame:
+    counts = pieces.groupBy("period_start", "tag").agg(
+        F.count(F.lit(1)).alias("number_of_videos"), F.sort_array(F.collect_list("video_id")).alias("video_ids")
+    )
     top = top_n_per_group(
         counts, ["period_start"], [F.col("number_of_videos").desc(), F.col("tag").asc()], k
     )
-    # Only the winners (k per period) get their id lists.
-    ids = (
-        pieces.join(top.select("period_start", "tag"), ["period_start", "tag"])
-        .groupBy("period_start", "tag")
-        .agg(F.sort_array(F.collect_list("video_id")).alias("video_ids"))
-    )
-    return top.join(ids, ["period_start", "tag"]).select(
+    return top.select(
         "period_start",
         F.date_add("period_start", 30).alias("period_end"),
         F.col("rank").cast("int").alias("rank"),
@@ -241,7 +241,7 @@ def top_tags_per_period(feed: DataFrame, k: int = TOP_TAGS) -> DataFrame:
         .select("video_id", "period_start", F.explode(raw_tags("tags")).alias("tag"))
         .distinct()
     )
-    return _top_tags(pieces, k, True)
+    return _top_tags(pieces, k)
 
 
 def top_tags_per_period_literal(feed: DataFrame, k: int = TOP_TAGS) -> DataFrame:
@@ -253,7 +253,7 @@ def top_tags_per_period_literal(feed: DataFrame, k: int = TOP_TAGS) -> DataFrame
     """
     strings = _tag_rows(feed).select("video_id", "period_start", strip_quotes("tags").alias("tags")).distinct()
     pieces = strings.select("video_id", "period_start", F.explode(F.split("tags", r"\|", -1)).alias("tag"))
-    return _top_tags(pieces, k, False)
+    return _top_tags(pieces, k)
 
 
 def top_tags_per_period_document(feed: DataFrame, k: int = TOP_TAGS) -> DataFrame:
@@ -303,22 +303,16 @@ def channel_video_peaks(feed: DataFrame) -> DataFrame:
 
 def top_channels_by_views(feed: DataFrame, k: int = TOP_CHANNELS_BY_VIEWS) -> DataFrame:
     """The k channels with the largest sum of their videos' peak views."""
-    peaks = channel_video_peaks(feed)
-    totals = peaks.groupBy("channel_title").agg(
+    totals = channel_video_peaks(feed).groupBy("channel_title").agg(
         F.sum("views").alias("total_views"),
         F.min("trending_date").alias("start_date"),
         F.max("trending_date").alias("end_date"),
-    )
-    top = top_k(totals, [F.col("total_views").desc_nulls_last(), F.col("channel_title").asc_nulls_last()], k)
-    # k channels: a proven bound, so the winners are broadcast.
-    lists = join_null_safe(peaks, F.broadcast(top.select("channel_title")), ["channel_title"]).groupBy(
-        "channel_title"
-    ).agg(
         sorted_struct_list([F.col("video_id")], [F.col("video_id"), F.col("views")], ["video_id", "views"]).alias(
             "videos_views"
-        )
+        ),
     )
-    return join_null_safe(top, lists, ["channel_title"]).select(
+    top = top_k(totals, [F.col("total_views").desc_nulls_last(), F.col("channel_title").asc_nulls_last()], k)
+    return top.select(
         F.col("rank").cast("int").alias("rank"),
         F.col("channel_title").alias("channel_name"),
         "start_date",
@@ -337,13 +331,44 @@ def top_channels_by_views_document(feed: DataFrame, k: int = TOP_CHANNELS_BY_VIE
 # ---------------------------------------------------------------- 5. channels by trending days
 
 
+def _latest_title_key():
+    """Sort key whose minimum is a video's latest row: latest date, then most views, then smallest title."""
+    return F.struct(
+        F.col("trending_date").isNull().alias("k1"),
+        F.coalesce(-F.unix_date("trending_date"), F.lit(0)).alias("k2"),
+        F.col("views").isNull().alias("k3"),
+        F.coalesce(neg(F.col("views")), F.lit(0)).alias("k4"),
+        F.col("title").isNull().alias("k5"),
+        F.col("title").alias("title"),
+    )
+
+
+def credited_video_days(feed: DataFrame) -> DataFrame:
+    """Per channel title and video: the video's total row count and latest title (one scan).
+
+    Rows reduce to one per (channel, video) map-side; the per-video totals
+    then spread over a window partitioned by video, whose partitions hold
+    one row per channel title the video appeared under.
+    """
+    from pyspark.sql import Window
+
+    cv = feed.groupBy("channel_title", "video_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(_latest_title_key()).alias("best")
+    )
+    w = Window.partitionBy("video_id")
+    return cv.select(
+        "channel_title",
+        "video_id",
+        F.sum("n").over(w).alias("trending_days"),
+        F.min("best").over(w)["title"].alias("video_title"),
+    )
+
+
 def video_day_counts(feed: DataFrame) -> DataFrame:
     """Per video: trending_days (its row count) and video_title (title of its latest row)."""
-    counts = feed.groupBy("video_id").agg(F.count(F.lit(1)).alias("trending_days"))
-    latest = latest_rows(feed.select("video_id", "trending_date", "views", "title")).select(
-        "video_id", F.col("title").alias("video_title")
+    return feed.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("trending_days"), F.min(_latest_title_key())["title"].alias("video_title")
     )
-    return counts.join(latest, "video_id")
 
 
 def _days_list(n_col: str = "trending_days"):
@@ -356,17 +381,13 @@ def _days_list(n_col: str = "trending_days"):
 
 def top_channels_by_trending_days(feed: DataFrame, k: int = TOP_CHANNELS_BY_DAYS) -> DataFrame:
     """The k channels whose distinct videos add up to the most trending days."""
-    pairs = feed.select("channel_title", "video_id").distinct()
-    per_video = video_day_counts(feed)
-    credited = pairs.join(per_video, "video_id")
-    totals = credited.groupBy("channel_title").agg(F.sum("trending_days").alias("total_trending_days"))
+    totals = credited_video_days(feed).groupBy("channel_title").agg(
+        F.sum("trending_days").alias("total_trending_days"), _days_list().alias("videos_days")
+    )
     top = top_k(
         totals, [F.col("total_trending_days").desc(), F.col("channel_title").asc_nulls_last()], k
     )
-    lists = join_null_safe(credited, F.broadcast(top.select("channel_title")), ["channel_title"]).groupBy(
-        "channel_title"
-    ).agg(_days_list().alias("videos_days"))
-    return join_null_safe(top, lists, ["channel_title"]).select(
+    return top.select(
         F.col("rank").cast("int").alias("rank"),
         F.col("channel_title").alias("channel_name"),
         "total_trending_days",
@@ -381,15 +402,26 @@ def top_channels_by_trending_days_literal(feed: DataFrame, k: int = TOP_CHANNELS
     each row joins every channel title its video appeared under, so a video
     with n rows adds n squared and is listed n times.
     """
+    from pyspark.sql import Window
+
     top = top_trending_video_ids(feed).select("video_id", F.col("snapshot_rows").alias("trending_days"))
-    top_b = F.broadcast(top)
-    rows = feed.join(top_b, "video_id").select("video_id", F.col("title").alias("video_title"), "trending_days")
-    pairs = feed.join(top_b.select("video_id"), "video_id").select("video_id", "channel_title").distinct()
-    joined = rows.join(pairs, "video_id")
-    totals = joined.groupBy("channel_title").agg(F.sum("trending_days").alias("total_trending_days"))
-    lists = joined.groupBy("channel_title").agg(_days_list().alias("videos_days"))
+    # k videos: a proven bound. Their rows are few, so each row can carry the
+    # set of channel titles its video appeared under.
+    rows = feed.join(F.broadcast(top), "video_id").select(
+        "video_id", F.col("title").alias("video_title"), "channel_title", "trending_days"
+    )
+    # A set of one-field structs keeps a null title as a member of its own.
+    titles = F.collect_set(F.struct("channel_title")).over(Window.partitionBy("video_id"))
+    joined = (
+        rows.withColumn("_titles", titles)
+        .select("video_id", "video_title", "trending_days", F.explode("_titles").alias("_c"))
+        .select("video_id", "video_title", "trending_days", F.col("_c.channel_title").alias("channel_title"))
+    )
+    totals = joined.groupBy("channel_title").agg(
+        F.sum("trending_days").alias("total_trending_days"), _days_list().alias("videos_days")
+    )
     ranked = top_k(
-        join_null_safe(totals, lists, ["channel_title"]),
+        totals,
         [F.col("total_trending_days").desc(), F.col("channel_title").asc_nulls_last()],
         k,
     )
