@@ -39,17 +39,22 @@ REPORTS = [
 ]
 
 
-def write_documents(feed: DataFrame, names: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Build and write the six documents under out_dir/<name>.json (one JSON object each)."""
+def write_documents(feed: DataFrame, names: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict:
+    """Build and write the six documents under out_dir/<name>.json; return each document's schema."""
+    schemas = {}
     for name, _, build in REPORTS:
-        build(feed, names).coalesce(1).write.mode(mode).json(f"{out_dir}/{name}.json")
+        doc = build(feed, names)
+        schemas[name] = doc.schema
+        doc.coalesce(1).write.mode(mode).json(f"{out_dir}/{name}.json")
+    return schemas
 
 
-def document_entries(spark: SparkSession, out_dir: str) -> DataFrame:
+def document_entries(spark: SparkSession, out_dir: str, schemas: dict | None = None) -> DataFrame:
     """report, entries: the length of each written document's top-level array."""
     parts = []
     for name, array_col, _ in REPORTS:
-        doc = spark.read.json(f"{out_dir}/{name}.json")
+        reader = spark.read.schema(schemas[name]) if schemas else spark.read
+        doc = reader.json(f"{out_dir}/{name}.json")
         size = F.size(F.col(array_col)) if array_col in doc.columns else F.lit(0)
         parts.append(doc.select(F.lit(name).alias("report"), F.greatest(size, F.lit(0)).cast("long").alias("entries")))
     out = parts[0]
@@ -65,8 +70,8 @@ def run_reports(
     feed_path = f"{out_dir}/typed_feed"
     ingest_feed_csv(files).write.mode(mode).parquet(feed_path)
     feed = spark.read.parquet(feed_path)
-    write_documents(feed, category_names(category_docs), out_dir, mode)
-    return document_entries(spark, out_dir)
+    schemas = write_documents(feed, category_names(category_docs), out_dir, mode)
+    return document_entries(spark, out_dir, schemas)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
