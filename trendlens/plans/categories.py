@@ -141,17 +141,18 @@ def disabled_features_share(raw: DataFrame) -> DataFrame:
 
 def time_to_trend(feed: DataFrame) -> DataFrame:
     """Per category, days from publishing to first trending day (min, max, mean)."""
+    first_cat = F.struct(
+        F.col("trending_date").isNull().alias("k1"),
+        F.col("trending_date").alias("k2"),
+        F.col("category_id").isNull().alias("k3"),
+        F.col("category_id").alias("category_id"),
+    )
     stats = feed.groupBy("video_id").agg(
-        F.min("trending_date").alias("first_date"), F.min("publish_time").alias("published")
+        F.min("trending_date").alias("first_date"),
+        F.min("publish_time").alias("published"),
+        F.min(first_cat)["category_id"].alias("category_id"),
     ).where(F.col("first_date").isNotNull() & F.col("published").isNotNull())
-    first_cat = first_row_per_key(
-        feed.where(F.col("trending_date").isNotNull()).select("video_id", "trending_date", "category_id"),
-        ["video_id"],
-        [F.col("trending_date").asc(), F.col("category_id").asc_nulls_last()],
-    ).select("video_id", "category_id")
-    lags = stats.join(first_cat, "video_id").withColumn(
-        "lag_days", F.datediff("first_date", utc_date("published")).cast("int")
-    )
+    lags = stats.withColumn("lag_days", F.datediff("first_date", utc_date("published")).cast("int"))
     return lags.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("videos"),
         F.min("lag_days").alias("min_lag_days"),

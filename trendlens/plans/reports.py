@@ -86,22 +86,36 @@ def top_trending_videos_history(feed: DataFrame, k: int = TOP_VIDEOS) -> DataFra
 
 
 def top_trending_videos_document(feed: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
-    """One row: `videos`, the top videos in rank order, each with its history by date and views."""
-    top = top_trending_videos(feed, k)
-    hist = top_trending_videos_history(feed, k)
-    history = hist.groupBy("video_id").agg(
-        sorted_struct_list(
-            [F.col("date").isNull(), F.coalesce(F.unix_date("date"), F.lit(0)),
-             F.col("views").isNull(), F.coalesce(F.col("views"), F.lit(0)),
-             F.col("likes").isNull(), F.coalesce(F.col("likes"), F.lit(0)),
-             F.col("dislikes").isNull(), F.coalesce(F.col("dislikes"), F.lit(0))],
-            [F.col("date"), F.col("likes"), F.col("dislikes"), F.col("views")],
-            ["date", "likes", "dislikes", "views"],
-        ).alias("trending_days")
-    )
-    rows = top.join(history, "video_id")
+    """One row: `videos`, the top videos in rank order, each with its history by date and views.
+
+    The k videos' rows pass a broadcast of k keys once; their latest row
+    and their history come out of the same per-video aggregation.
+    """
+    top = top_trending_video_ids(feed, k)
+    rows = feed.join(F.broadcast(top), "video_id")
+    latest_key = F.struct(
+        F.col("trending_date").isNull().alias("k1"),
+        F.coalesce(-F.unix_date("trending_date"), F.lit(0)).alias("k2"),
+        F.col("views").isNull().alias("k3"),
+        F.coalesce(neg(F.col("views")), F.lit(0)).alias("k4"),
+        *[F.struct(F.col(c).isNull(), F.col(c)).alias(f"k_{c}") for c in ("title", "description", "likes", "dislikes")],
+        "title", "description", "views", "likes", "dislikes",
+    )
+    history = sorted_struct_list(
+        [F.col("trending_date").isNull(), F.coalesce(F.unix_date("trending_date"), F.lit(0)),
+         F.col("views").isNull(), F.coalesce(F.col("views"), F.lit(0)),
+         F.col("likes").isNull(), F.coalesce(F.col("likes"), F.lit(0)),
+         F.col("dislikes").isNull(), F.coalesce(F.col("dislikes"), F.lit(0))],
+        [F.col("trending_date"), F.col("likes"), F.col("dislikes"), F.col("views")],
+        ["date", "likes", "dislikes", "views"],
+    )
+    per_video = rows.groupBy("video_id", "rank").agg(F.min(latest_key).alias("l"), history.alias("trending_days"))
+    fields = [
+        F.col("video_id"), F.col("l.title"), F.col("l.description"), F.col("l.views"), F.col("l.likes"),
+        F.col("l.dislikes"), F.col("trending_days"),
+    ]
     names = ["video_id", "title", "description", "latest_views", "latest_likes", "latest_dislikes", "trending_days"]
-    return collect_document(rows, "videos", [F.col("rank")], [F.col(n) for n in names], names)
+    return collect_document(per_video, "videos", [F.col("rank")], fields, names)
 
 
 # ---------------------------------------------------------------- 2. weekly top category
