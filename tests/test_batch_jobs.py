@@ -142,3 +142,12 @@ def test_attribute_history_merged_day_by_day_equals_a_rebuild(spark, odd, scratc
         merged = merge_attribute_history(spark, table, part)
         lo = hi
     assert_same(merged.collect(), video_attribute_history(feed).collect(), "merged history")
+
+
+def test_typed_feed_table_round_trip(spark, odd):
+    from trendlens import jobs
+    from trendlens.sources.snapshots import TYPED_COLUMNS, type_snapshots
+
+    stored = jobs.type_snapshots(spark, odd)
+    assert stored.columns == TYPED_COLUMNS
+    assert_same(stored.collect(), type_snapshots(read_trend_snapshots(spark, odd)).collect(), "typed feed table")

@@ -109,7 +109,13 @@ def top_videos_by_like_ratio_document(spark: SparkSession, tables_dir: str) -> D
 
 
 def type_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_feed(spark, tables_dir)
+    """Type the raw feed once, store it as a Parquet table partitioned by day, and return that table."""
+    from trendlens.session import new_work_dir
+    from trendlens.sources.snapshots import read_typed_feed, write_typed_feed
+
+    out = new_work_dir(spark, "typed_feed")
+    write_typed_feed(typed_feed(spark, tables_dir), out)
+    return read_typed_feed(spark, out)
 
 
 def load_category_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ connected_components: min-label propagation with pointer jumping over an
 undirected edge list. Each round moves labels across edges, then lets
 every node adopt its label's label, which halves path lengths, so long
 chains converge in a logarithmic number of rounds rather than one round
-per hop. State is checkpointed to the shared checkpoint folder every few
-rounds, so lineage stays short and a lost executor only replays the
-rounds since the last checkpoint.
+per hop. State is checkpointed to the shared checkpoint folder every
+round, so plans stay small and a lost executor only replays one round.
 
 weighted_pagerank: power iteration of PageRank on a weighted, undirected
 graph with uniform teleport and dangling mass spread evenly.
@@ -19,14 +18,21 @@ from pyspark.sql import functions as F
 
 from trendlens.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 4
 MAX_ROUNDS = 200
 
 
 def _cut_lineage(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """Checkpoint a round's state to the shared checkpoint folder.
+
+    Every round reads the previous state twice, so without a cut the
+    logical plan would double each round; the checkpoint keeps plans small
+    and lets a lost executor recover from the last round, not the first.
+    The round is cached while it is written, so it is computed once.
+    """
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -39,27 +45,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().persist()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    labels = _cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct(), 0)
     for round_no in range(1, MAX_ROUNDS + 1):
         pushed = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")
+        )
+        merged = (
+            labels.select("node", "label", F.col("label").alias("own"))
+            .unionByName(pushed)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("own").alias("old"))
         )
-        merged = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
             merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(F.col("m.node").alias("node"), F.least("m.label", F.coalesce("p.label", "m.label")).alias("label"))
+            .join(merged.select("node", "label").alias("p"), F.col("m.label") == F.col("p.node"), "left")
+            .select(
+                F.col("m.node").alias("node"),
+                F.least("m.label", F.coalesce("p.label", "m.label")).alias("label"),
+                F.col("m.old").alias("old"),
+            )
         )
         nxt = _cut_lineage(jumped, round_no)
-        changed = (
-            nxt.select("node", F.col("label").alias("new"))
-            .join(labels.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("new") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = nxt
+        # One job per round: it materializes the new labels and counts the nodes that moved.
+        changed = nxt.where(F.col("label") != F.col("old")).count()
+        labels = nxt.drop("old")
         if changed == 0:
             break
     both.unpersist()
@@ -98,11 +107,12 @@ def weighted_pagerank(
     )
     node_info = node_list.join(dangling, "node", "left").select(
         "node", F.coalesce("dangling", F.lit(False)).alias("dangling")
-    ).checkpoint(eager=True)
+    )
+    node_info = _cut_lineage(node_info, 0)
     n = node_info.count()
     if n == 0:
         return node_info.select("node", F.lit(0.0).alias("score"))
-    scores = node_info.select("node", "dangling", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    scores = _cut_lineage(node_info.select("node", "dangling", F.lit(1.0 / n).alias("score")), 0)
     dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     # Error after a step is at most damping / (1 - damping) times the L1 change of that step.
     bound_factor = damping / (1.0 - damping)
@@ -123,7 +133,6 @@ def weighted_pagerank(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling_mass"),
         ).first()
-        scores.unpersist()
         scores = nxt.drop("old")
         dangling_mass = stats["dangling_mass"] or 0.0
         error_bound = bound_factor * stats["delta"]

@@ -59,3 +59,24 @@ def type_snapshots(raw: DataFrame) -> DataFrame:
     """
     exprs = typed_columns(raw)
     return raw.select([exprs[c].alias(c) for c in raw.columns])
+
+
+# Column order of the typed feed table.
+TYPED_COLUMNS = FEED_COLUMNS + ["ingested_at"]
+
+
+def write_typed_feed(feed: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store the typed feed as Parquet partitioned by trending day.
+
+    Later jobs then read typed values (no re-parsing), and a filter on the
+    day prunes whole partitions. Rows without a readable date land in the
+    default partition. No repartition is forced: the feed arrives ordered
+    by day, so each task writes files for a few days only.
+    """
+    feed.write.mode(mode).partitionBy("trending_date").parquet(path)
+
+
+def read_typed_feed(spark, path: str) -> DataFrame:
+    """The stored typed feed, columns in their usual order."""
+    df = spark.read.parquet(path)
+    return df.select([c for c in TYPED_COLUMNS if c in df.columns])
