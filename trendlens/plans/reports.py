@@ -416,18 +416,16 @@ def top_channels_by_trending_days_literal(feed: DataFrame, k: int = TOP_CHANNELS
     each row joins every channel title its video appeared under, so a video
     with n rows adds n squared and is listed n times.
     """
-    from pyspark.sql import Window
-
     top = top_trending_video_ids(feed).select("video_id", F.col("snapshot_rows").alias("trending_days"))
-    # k videos: a proven bound. Their rows are few, so each row can carry the
-    # set of channel titles its video appeared under.
+    # k videos: a proven bound on the broadcast keys.
     rows = feed.join(F.broadcast(top), "video_id").select(
         "video_id", F.col("title").alias("video_title"), "channel_title", "trending_days"
     )
     # A set of one-field structs keeps a null title as a member of its own.
-    titles = F.collect_set(F.struct("channel_title")).over(Window.partitionBy("video_id"))
+    # The sets combine map-side, and there are at most k of them to broadcast.
+    titles = rows.groupBy("video_id").agg(F.collect_set(F.struct("channel_title")).alias("_titles"))
     joined = (
-        rows.withColumn("_titles", titles)
+        rows.join(F.broadcast(titles), "video_id")
         .select("video_id", "video_title", "trending_days", F.explode("_titles").alias("_c"))
         .select("video_id", "video_title", "trending_days", F.col("_c.channel_title").alias("channel_title"))
     )
