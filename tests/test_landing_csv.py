@@ -33,6 +33,7 @@ def _files(spark, bodies):
 
 def test_edge_cases(spark):
     header = ",".join(FEED_COLUMNS)
+    # Landing file bodies made up for this test.
     bodies = [
         header + "\r\n",  # header only, CRLF
         header,  # header only, no line break

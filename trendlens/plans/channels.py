@@ -72,8 +72,7 @@ def like_ratio_per_channel(feed: DataFrame, k: int = TOP_RATIO_CHANNELS) -> Data
         + [F.col(c).asc_nulls_last() for c in ("title", "likes", "dislikes")],
     )
     totals = (
-        latest.where(F.col("channel_title").isNotNull())
-        .groupBy("channel_title")
+        latest.groupBy("channel_title")
         .agg(
             F.sum("views").alias("total_views"),
             F.sum("likes").alias("total_likes"),
@@ -82,7 +81,7 @@ def like_ratio_per_channel(feed: DataFrame, k: int = TOP_RATIO_CHANNELS) -> Data
         .where((F.col("total_views") > MIN_CHANNEL_VIEWS) & (F.col("total_dislikes") > 0))
         .withColumn("ratio", like_ratio("total_likes", "total_dislikes"))
     )
-    top = top_k(totals, [F.col("ratio").desc_nulls_last(), F.col("channel_title").asc()], k)
+    top = top_k(totals, [F.col("ratio").desc_nulls_last(), F.col("channel_title").asc_nulls_last()], k)
     return top.select(
         F.col("rank").cast("int").alias("rank"), "channel_title", "total_views", "total_likes", "total_dislikes", "ratio"
     )

@@ -35,8 +35,9 @@ l AS (SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY video_id, chann
                  dislikes NULLS LAST) = 1),
 t AS (SELECT channel_title, sum(views)::BIGINT AS total_views, sum(likes)::BIGINT AS total_likes,
              sum(dislikes)::BIGINT AS total_dislikes
-      FROM l WHERE channel_title IS NOT NULL GROUP BY 1 HAVING sum(views) > 1000000 AND sum(dislikes) > 0)
-SELECT CAST(row_number() OVER (ORDER BY total_likes::DOUBLE / total_dislikes DESC NULLS LAST, channel_title)
+      FROM l GROUP BY 1 HAVING sum(views) > 1000000 AND sum(dislikes) > 0)
+SELECT CAST(row_number() OVER (ORDER BY total_likes::DOUBLE / total_dislikes DESC NULLS LAST,
+                               channel_title NULLS LAST)
             AS INTEGER) AS rank,
        channel_title, total_views, total_likes, total_dislikes, total_likes::DOUBLE / total_dislikes AS ratio
 FROM t QUALIFY rank <= 20
