@@ -51,6 +51,6 @@ def assert_same(spark_rows, duck_rows_, label: str = "") -> None:
         only_a = [r for r in a if r not in b][:5]
         only_b = [r for r in b if r not in a][:5]
         raise AssertionError(
-            f"{label}: spark {len(a)} rows vs reference {len(b)} rows\n"
-            f"only in spark: {only_a}\nonly in reference: {only_b}"
+            f"{label}: spark {len(a)} rows vs expected {len(b)} rows\n"
+            f"only in spark: {only_a}\nonly in expected: {only_b}"
         )

@@ -82,8 +82,8 @@ def test_daily_refresh_survives_a_stop_and_equals_the_batch_job(spark, sf001, sc
     assert ledger.count() == ledger.select("file_name").distinct().count() == files.count()
     current = spark.read.parquet(f"{state}/current").first()["path"]
     published = _docs(current)
-    reference = _docs(os.path.join(scratch, "full"))
-    assert published == reference
+    expected = _docs(os.path.join(scratch, "full"))
+    assert published == expected
 
 
 def test_keyed_merge_is_order_free_and_idempotent(spark, odd, scratch):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.csv_reference import expected_audit, expected_rows
+from tests.csv_bruteforce import expected_audit, expected_rows
 from tests.oracle import assert_same
 from trendlens.sources.landing_csv import csv_landing_file_audit, ingest_feed_csv, parse_landing_files
 from trendlens.sources.snapshots import FEED_COLUMNS

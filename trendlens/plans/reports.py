@@ -4,11 +4,11 @@
 2. Weekly top category: per Monday-to-Sunday week, the category whose
    videos gained the most views inside the week.
 3. Top tags per 30-day period: the 10 tags on the most distinct videos
-   (plus the originally coded counting rule).
+   (plus the legacy counting rule).
 4. Top channels by views: the 20 channels with the largest sum of their
    videos' peak views.
 5. Top channels by trending days: the 10 channels whose videos add up to
-   the most trending days (plus the originally coded rule).
+   the most trending days (plus the legacy rule).
 6. Top videos by like ratio: per known category, the 10 videos with the
    best likes-to-dislikes ratio above 100,000 views.
 
@@ -259,7 +259,7 @@ def top_tags_per_period(feed: DataFrame, k: int = TOP_TAGS) -> DataFrame:
 
 
 def top_tags_per_period_literal(feed: DataFrame, k: int = TOP_TAGS) -> DataFrame:
-    """The tag report as originally coded.
+    """The tag report under its legacy counting rule.
 
     Distinct (video, quote-free tag string, period) first, then every
     piece of every string counts, so a video counts again for each
@@ -410,7 +410,7 @@ def top_channels_by_trending_days(feed: DataFrame, k: int = TOP_CHANNELS_BY_DAYS
 
 
 def top_channels_by_trending_days_literal(feed: DataFrame, k: int = TOP_CHANNELS_BY_DAYS) -> DataFrame:
-    """The channel trending-days report as originally coded.
+    """The channel trending-days report under its legacy rule.
 
     Only the top trending videos take part, still at one row per snapshot;
     each row joins every channel title its video appeared under, so a video
