@@ -40,13 +40,22 @@ REPORTS = [
 
 
 def write_documents(feed: DataFrame, names: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict:
-    """Build and write the six documents under out_dir/<name>.json; return each document's schema."""
-    schemas = {}
-    for name, _, build in REPORTS:
-        doc = build(feed, names)
-        schemas[name] = doc.schema
-        doc.coalesce(1).write.mode(mode).json(f"{out_dir}/{name}.json")
-    return schemas
+    """Build and write the six documents under out_dir/<name>.json; return each document's schema.
+
+    The six writes are independent jobs, so they are submitted together
+    from a small thread pool and Spark runs their stages side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    docs = {name: build(feed, names) for name, _, build in REPORTS}
+
+    def write(name: str) -> None:
+        docs[name].coalesce(1).write.mode(mode).json(f"{out_dir}/{name}.json")
+
+    with ThreadPoolExecutor(max_workers=len(docs)) as pool:
+        for f in [pool.submit(write, name) for name in docs]:
+            f.result()
+    return {name: doc.schema for name, doc in docs.items()}
 
 
 def document_entries(spark: SparkSession, out_dir: str, schemas: dict | None = None) -> DataFrame:
