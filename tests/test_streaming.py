@@ -108,3 +108,28 @@ def test_ingest_feed_files_stream_equals_batch(spark, odd):
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_entry_points_on_the_table(spark, sf001, job, sql):
     assert_same(job(spark, sf001).collect(), duck_rows(sf001, sql), job.__name__)
+
+
+def test_ingest_feed_files_in_batches_with_a_restart(spark, odd):
+    """Landing files arrive as several files in landing order; a restart neither loses nor repeats one."""
+    from trendlens.sources.landing_csv import ingest_feed_csv, read_feed_files_table
+    from trendlens.streaming.sources import feed_files_stream
+
+    table = pq.read_table(f"{odd}/feed_files.parquet").sort_by("landed_at")
+    root = tempfile.mkdtemp(prefix="trendlens-landing-files-")
+    size = -(-table.num_rows // 6)
+    staged = []
+    for i in range(6):
+        p = os.path.join(root, f"files-{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), p)
+        os.utime(p, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+        staged.append(p)
+    landing = tempfile.mkdtemp(prefix="trendlens-landing-files-run-")
+    out = tempfile.mkdtemp(prefix="trendlens-ingest-out-")
+    for sitting in (staged[:3], staged[3:]):
+        for p in sitting:
+            shutil.copy2(p, landing)
+        run_until_caught_up(fs.start_ingest_feed_files(feed_files_stream(spark, landing, max_files_per_trigger=1), out))
+    got = fs.read_ingested_feed(spark, out).collect()
+    want = ingest_feed_csv(read_feed_files_table(spark, f"{odd}/feed_files.parquet")).collect()
+    assert_same(got, want, "ingest in batches")
