@@ -54,7 +54,7 @@ def _names(spark):
 
 
 def test_category_classifier_learns_a_text_signal(spark):
-    rows = models.classify_category_from_text(_made_up_feed(spark), _names(spark)).collect()
+    rows = [r for r in models.classify_category_from_text(_made_up_feed(spark), _names(spark)).collect() if r.held_out]
     assert len(rows) > 50
     accuracy = sum(r.category_id == r.predicted_category_id for r in rows) / len(rows)
     assert accuracy > 0.9
@@ -64,7 +64,7 @@ def test_trending_days_learns_from_first_snapshot(spark):
     feed = _made_up_feed(spark)
     data = models.first_snapshot_features(feed)
     median = data.where("NOT held_out").agg(F.expr("percentile(label, 0.5)")).first()[0]
-    rows = models.predict_trending_days(feed).collect()
+    rows = [r for r in models.predict_trending_days(feed).collect() if r.held_out]
     assert rows
     mae = sum(abs(r.predicted_trending_days - r.actual_trending_days) for r in rows) / len(rows)
     base = sum(abs(median - r.actual_trending_days) for r in rows) / len(rows)
@@ -87,11 +87,16 @@ def test_forecast_beats_persistence_on_the_feed(spark, sf001):
     assert model_err < naive_err
 
 
-@pytest.mark.parametrize("job", [jobs.predict_trending_days, jobs.classify_category_from_text])
-def test_models_score_every_held_out_video(spark, sf001, job):
-    rows = job(spark, sf001).collect()
-    ids = [r.video_id for r in rows]
-    assert ids and len(ids) == len(set(ids))
+def test_models_score_every_video_once(spark, sf001):
+    feed = jobs.typed_feed(spark, sf001)
+    dated = feed.where("trending_date IS NOT NULL").select("video_id").distinct().count()
+    rows = jobs.predict_trending_days(spark, sf001).collect()
+    assert len(rows) == len({r.video_id for r in rows}) == dated
+    assert any(r.held_out for r in rows) and not all(r.held_out for r in rows)
+    known = models.video_texts(feed, jobs.names(spark, sf001)).count()
+    rows = jobs.classify_category_from_text(spark, sf001).collect()
+    assert len(rows) == len({r.video_id for r in rows}) == known
+    assert all(r.predicted_category_id is not None for r in rows)
 
 
 def test_growth_clusters_are_reproducible_and_complete(spark, sf001):
