@@ -57,3 +57,33 @@ def test_edge_cases(spark):
     assert audit["f2.csv"].data_records == 0 and audit["f2.csv"].header_columns == 0
     assert audit["f3.csv"].extra_columns == ["extra"] and audit["f3.csv"].ragged_records == 0
     assert len(audit["f4.csv"].missing_columns) == 13
+
+
+def test_csv_files_on_storage_batch_and_stream(spark, odd, scratch):
+    """Landing bodies written as real files parse the same as from the landing-file table."""
+    import os
+
+    from trendlens.sources.landing_csv import read_landing_csv_files
+    from trendlens.streaming.sources import landing_csv_stream
+    from trendlens.streaming.tables import run_until_caught_up
+
+    files = read_feed_files(spark, odd).orderBy("file_name").limit(12).collect()
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for i, f in enumerate(files):
+        with open(os.path.join(folder, f"file{i:02d}.csv"), "w", newline="") as out:
+            out.write(f.body)
+    want = sorted(
+        tuple(r)[1:] for r in parse_landing_files(
+            spark.createDataFrame([(f.file_name, f.landed_at, f.body) for f in files],
+                                  "file_name string, landed_at timestamp, body string")).collect())
+    got = sorted(tuple(r)[1:] for r in parse_landing_files(read_landing_csv_files(spark, folder)).collect())
+    assert got == want
+    out_dir = os.path.join(scratch, "stream_out")
+    run_until_caught_up(
+        parse_landing_files(landing_csv_stream(spark, folder, max_files_per_trigger=5))
+        .writeStream.format("parquet").option("path", f"{out_dir}/rows")
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+    )
+    streamed = sorted(tuple(r)[1:] for r in spark.read.parquet(f"{out_dir}/rows").collect())
+    assert streamed == want
