@@ -133,3 +133,16 @@ def test_ingest_feed_files_in_batches_with_a_restart(spark, odd):
     got = fs.read_ingested_feed(spark, out).collect()
     want = ingest_feed_csv(read_feed_files_table(spark, f"{odd}/feed_files.parquet")).collect()
     assert_same(got, want, "ingest in batches")
+
+
+@pytest.mark.parametrize("start,read,sql", [
+    (fs.start_video_latest_state, fs.read_video_latest_state, q.STREAM_VIDEO_LATEST_STATE_SQL),
+    (fs.start_running_top_channels, fs.read_running_top_channels, q.STREAM_RUNNING_TOP_CHANNELS_SQL),
+], ids=["latest_state", "top_channels"])
+def test_compacted_state_logs_give_the_same_answer(spark, odd, staged, monkeypatch, start, read, sql):
+    from trendlens.streaming import tables
+
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    out = _run_in_two_sittings(spark, staged, start)
+    assert os.path.isdir(os.path.join(out, "state_compacted" if "latest" in start.__name__ else "peaks_compacted"))
+    assert_same(read(spark, out).collect(), duck_rows(odd, sql), start.__name__)

@@ -19,7 +19,7 @@ from trendlens.plans.common import join_null_safe, with_category_name
 from trendlens.plans.reports import top_channels_by_views
 from trendlens.sources.landing_csv import ingest_feed_csv
 from trendlens.sources.snapshots import type_snapshots
-from trendlens.streaming.tables import descending_text_key, latest_per_key, read_table, write_batch
+from trendlens.streaming.tables import current_state, descending_text_key, read_table, write_batch
 
 LATENESS_DAYS = 4  # a day's rows count if they land before the day plus 4 days, 00:00 UTC
 WEEK_CLOSE_DAYS = 10  # a week's rows count if they land before its Monday plus 7 + 3 days
@@ -160,6 +160,8 @@ def start_video_latest_state(rows: DataFrame, out: str):
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/state", batch_id)
+        # Keeps the log cheap to read: a compacted snapshot every few batches.
+        current_state(batch.sparkSession, f"{out}/state", ["video_id"], upto_batch=batch_id)
 
     return (
         state.writeStream.outputMode("update")
@@ -169,8 +171,7 @@ def start_video_latest_state(rows: DataFrame, out: str):
 
 
 def read_video_latest_state(spark: SparkSession, out: str) -> DataFrame:
-    log = read_table(spark, f"{out}/state")
-    return latest_per_key(log, ["video_id"]).select(
+    return current_state(spark, f"{out}/state", ["video_id"]).select(
         "video_id", "b.trending_date", "b.title", "b.channel_title", "b.category_id", "b.views", "b.likes",
         "b.dislikes", "b.ingested_at", "snapshots",
     )
@@ -197,8 +198,7 @@ def start_running_top_channels(rows: DataFrame, out: str, k: int = 20):
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, f"{out}/peaks", batch_id)
-        log = read_table(spark, f"{out}/peaks").where(F.col("batch_id") <= batch_id)
-        current = latest_per_key(log, ["channel_title", "video_id"]).select(
+        current = current_state(spark, f"{out}/peaks", ["channel_title", "video_id"], upto_batch=batch_id).select(
             "channel_title", "video_id", "p.views", "p.trending_date"
         )
         ranking = top_channels_by_views(current, k)

@@ -52,3 +52,40 @@ def descending_text_key(c: Column) -> Column:
     return F.when(c.isNull(), F.array().cast("array<int>")).otherwise(
         F.concat(F.when(c == "", F.array().cast("array<int>")).otherwise(codes), F.array(F.lit(0)))
     )
+
+
+# Every this many micro-batches an upsert log gets a compacted snapshot.
+COMPACT_EVERY = 16
+
+
+def current_state(
+    spark: SparkSession, log: str, keys: Sequence[str], upto_batch: int | None = None,
+    compact_every: int | None = None,
+) -> DataFrame | None:
+    """Latest entry per key of an upsert log, as of `upto_batch` (or all committed batches).
+
+    Reads the last compacted snapshot plus only the log batches written
+    after it (batch_id is the partition column, so older batches are
+    pruned, not scanned). When called with `upto_batch` and the snapshot is
+    `compact_every` batches old, writes a new snapshot at `upto_batch`; a
+    replayed batch rewrites the same snapshot.
+    """
+    compact_every = compact_every or COMPACT_EVERY
+    snapshots = f"{log}_compacted"
+    pointer = read_table(spark, f"{snapshots}/current")
+    since = -1 if pointer is None else pointer.first()["upto"]
+    entries = read_table(spark, log)
+    if entries is None:
+        return None
+    recent = entries.where(F.col("batch_id") > since)
+    if upto_batch is not None:
+        recent = recent.where(F.col("batch_id") <= upto_batch)
+    if since >= 0:
+        base = spark.read.parquet(f"{snapshots}/upto={since}").withColumn("batch_id", F.lit(since))
+        recent = base.unionByName(recent)
+    current = latest_per_key(recent, keys)
+    if upto_batch is not None and upto_batch - since >= compact_every:
+        current.write.mode("overwrite").parquet(f"{snapshots}/upto={upto_batch}")
+        spark.createDataFrame([(upto_batch,)], "upto long").write.mode("overwrite").parquet(f"{snapshots}/current")
+        return spark.read.parquet(f"{snapshots}/upto={upto_batch}")
+    return current
