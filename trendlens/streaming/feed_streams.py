@@ -251,11 +251,10 @@ def start_daily_channel_views(rows: DataFrame, out: str):
             F.col("trending_date").isNotNull()
             & (F.col("ingested_at") < _day_start(F.date_add("trending_date", LATENESS_DAYS)))
         )
-        write_batch(
-            on_time.groupBy("trending_date", "channel_title", "video_id").agg(F.max("views").alias("views")),
-            f"{out}/partials",
-            batch_id,
-        )
+        partial = on_time.groupBy("trending_date", "channel_title", "video_id").agg(F.max("views").alias("views"))
+        write_batch(partial, f"{out}/partials", batch_id, partition_by="trending_date")
+        touched = on_time.select(F.col("trending_date").alias("window_start")).distinct()
+        write_batch(touched, f"{out}/touched", batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("max_ingested_at")), f"{out}/progress", batch_id)
         close_daily_channel_views(spark, out, final=False)
 
@@ -264,11 +263,12 @@ def start_daily_channel_views(rows: DataFrame, out: str):
 
 def close_daily_channel_views(spark: SparkSession, out: str, final: bool = False) -> None:
     """Emit days whose allowance has passed on the ingestion clock (all remaining days if final)."""
-    partials = read_table(spark, f"{out}/partials")
-    if partials is None:
+    touched = read_table(spark, f"{out}/touched")
+    if touched is None:
         return
+    partials = read_table(spark, f"{out}/partials")
     clock = _clock(spark, out)
-    days = partials.select(F.col("trending_date").alias("window_start")).distinct()
+    days = touched.select("window_start").distinct()
     until = None if final else _day_start(F.date_add("window_start", LATENESS_DAYS)) <= F.lit(clock)
 
     def build(starts):
@@ -296,13 +296,11 @@ def start_weekly_category_gain(rows: DataFrame, names: DataFrame, out: str):
         typed = type_snapshots(batch).where(F.col("trending_date").isNotNull())
         wk = week_start("trending_date")
         counted = typed.where(F.col("ingested_at") < _day_start(F.date_add(wk, WEEK_CLOSE_DAYS)))
-        write_batch(
-            counted.groupBy("video_id", "category_id", wk.alias("week_start")).agg(
-                F.count(F.lit(1)).alias("n"), F.max("views").alias("hi"), F.min("views").alias("lo")
-            ),
-            f"{out}/partials",
-            batch_id,
+        partial = counted.groupBy("video_id", "category_id", wk.alias("week_start")).agg(
+            F.count(F.lit(1)).alias("n"), F.max("views").alias("hi"), F.min("views").alias("lo")
         )
+        write_batch(partial, f"{out}/partials", batch_id, partition_by="week_start")
+        write_batch(counted.select(wk.alias("window_start")).distinct(), f"{out}/touched", batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("max_ingested_at")), f"{out}/progress", batch_id)
         close_weekly_category_gain(spark, names, out, final=False)
 
@@ -311,11 +309,12 @@ def start_weekly_category_gain(rows: DataFrame, names: DataFrame, out: str):
 
 def close_weekly_category_gain(spark: SparkSession, names: DataFrame, out: str, final: bool = False) -> None:
     """Emit weeks closed on the ingestion clock (all remaining weeks if final)."""
-    partials = read_table(spark, f"{out}/partials")
-    if partials is None:
+    touched = read_table(spark, f"{out}/touched")
+    if touched is None:
         return
+    partials = read_table(spark, f"{out}/partials")
     clock = _clock(spark, out)
-    weeks = partials.select(F.col("week_start").alias("window_start")).distinct()
+    weeks = touched.select("window_start").distinct()
     until = None if final else _day_start(F.date_add("window_start", WEEK_CLOSE_DAYS)) <= F.lit(clock)
 
     def build(starts):

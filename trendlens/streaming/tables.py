@@ -11,9 +11,16 @@ from pyspark.sql.utils import AnalysisException
 from trendlens.operators.ranking import first_row_per_key
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under batch_id=<n>; a replay of the batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one micro-batch's rows under batch_id=<n>; a replay of the batch replaces them.
+
+    partition_by adds a second partition level (a window start), so
+    readers of a few windows prune the rest.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table}/batch_id={batch_id}")
 
 
 def read_table(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame | None:
