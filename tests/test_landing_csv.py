@@ -87,3 +87,14 @@ def test_csv_files_on_storage_batch_and_stream(spark, odd, scratch):
     )
     streamed = sorted(tuple(r)[1:] for r in spark.read.parquet(f"{out_dir}/rows").collect())
     assert streamed == want
+
+
+def test_files_missing_columns_are_held_back(spark):
+    from trendlens.sources.landing_csv import files_ready_for_ingest, held_back_files
+
+    header = ",".join(FEED_COLUMNS)
+    # Landing file bodies made up for this test: one complete, one without its counters.
+    files = _files(spark, [header + "\na,25.14.11\n", "video_id,trending_date\nb,25.15.11\n"])
+    assert [r.file_name for r in files_ready_for_ingest(files).collect()] == ["f0.csv"]
+    held = held_back_files(files).collect()
+    assert [r.file_name for r in held] == ["f1.csv"] and "views" in held[0].missing_columns

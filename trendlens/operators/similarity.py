@@ -10,8 +10,6 @@ verified exactly. A length filter (t * |x| <= |y| <= |x| / t) prunes more.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +46,3 @@ def jaccard_pairs(members: DataFrame, threshold: float) -> DataFrame:
     sim = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return overlap.select("a", "b", sim.alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
 
-
-def minimum_prefix_length(size: int, threshold: float) -> int:
-    """Prefix length used for a set of `size` tokens (exposed for tests)."""
-    return size - math.ceil(size * threshold) + 1

@@ -378,13 +378,6 @@ def credited_video_days(feed: DataFrame) -> DataFrame:
     )
 
 
-def video_day_counts(feed: DataFrame) -> DataFrame:
-    """Per video: trending_days (its row count) and video_title (title of its latest row)."""
-    return feed.groupBy("video_id").agg(
-        F.count(F.lit(1)).alias("trending_days"), F.min(_latest_title_key())["title"].alias("video_title")
-    )
-
-
 def _days_list(n_col: str = "trending_days"):
     return sorted_struct_list(
         [neg(F.col(n_col)), F.col("video_id"), F.col("video_title").isNull(), F.coalesce(F.col("video_title"), F.lit(""))],
