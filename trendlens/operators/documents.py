@@ -27,6 +27,24 @@ def sorted_struct_list(sort_keys: Sequence[Column], fields: Sequence[Column], na
     return F.transform(ordered, lambda s: F.struct(*[s[n].alias(n) for n in names]))
 
 
+def keyed_struct_list(sort_keys: Sequence[Column], fields: Sequence[Column], names: Sequence[str]) -> Column:
+    """Aggregate expression: an unsorted list of structs that lead with their sort keys.
+
+    Pair with `order_struct_list` after a ranking has cut the groups, so
+    only the lists that are kept get sorted.
+    """
+    keyed = F.struct(
+        *[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)],
+        *[f.alias(n) for f, n in zip(fields, names)],
+    )
+    return F.collect_list(keyed)
+
+
+def order_struct_list(keyed_list: Column, names: Sequence[str]) -> Column:
+    """Sort a `keyed_struct_list` column by its keys and keep only the named fields."""
+    return F.transform(F.sort_array(keyed_list), lambda s: F.struct(*[s[n].alias(n) for n in names]))
+
+
 def collect_document(
     df: DataFrame, to_col: str, sort_keys: Sequence[Column], fields: Sequence[Column], names: Sequence[str]
 ) -> DataFrame:

@@ -29,7 +29,12 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.calendar import period_end, period_start, week_end, week_start
 from trendlens.functions.tags import raw_tags, strip_quotes
-from trendlens.operators.documents import collect_document, sorted_struct_list
+from trendlens.operators.documents import (
+    collect_document,
+    keyed_struct_list,
+    order_struct_list,
+    sorted_struct_list,
+)
 from trendlens.operators.gains import counter_gain
 from trendlens.operators.ranking import first_row_per_key, top_k, top_n_per_group
 from trendlens.plans.common import latest_rows, neg, with_category_name
@@ -162,10 +167,11 @@ def top_category_per_bucket(
     totals = gains.groupBy("bucket_start", "bucket_end", "category_id").agg(
         F.count(F.lit(1)).alias("number_of_videos"),
         F.sum("gain").alias("total_views"),
-        F.sort_array(F.collect_list("video_id")).alias("video_ids"),
+        F.collect_list("video_id").alias("video_ids"),
     )
     winners = top_n_per_group(totals, ["bucket_start"], _category_order(), 1).drop("rank")
-    return with_category_name(winners, names)
+    # Only the winners' lists are sorted.
+    return with_category_name(winners.withColumn("video_ids", F.sort_array("video_ids")), names)
 
 
 def weekly_top_category(feed: DataFrame, names: DataFrame) -> DataFrame:
@@ -233,7 +239,7 @@ def _tag_rows(feed: DataFrame) -> DataFrame:
 
 def _top_tags(pieces: DataFrame, k: int) -> DataFrame:
     counts = pieces.groupBy("period_start", "tag").agg(
-        F.count(F.lit(1)).alias("number_of_videos"), F.sort_array(F.collect_list("video_id")).alias("video_ids")
+        F.count(F.lit(1)).alias("number_of_videos"), F.collect_list("video_id").alias("video_ids")
     )
     top = top_n_per_group(
         counts, ["period_start"], [F.col("number_of_videos").desc(), F.col("tag").asc()], k
@@ -244,7 +250,7 @@ def _top_tags(pieces: DataFrame, k: int) -> DataFrame:
         F.col("rank").cast("int").alias("rank"),
         "tag",
         "number_of_videos",
-        "video_ids",
+        F.sort_array("video_ids").alias("video_ids"),
     )
 
 
@@ -321,7 +327,7 @@ def top_channels_by_views(feed: DataFrame, k: int = TOP_CHANNELS_BY_VIEWS) -> Da
         F.sum("views").alias("total_views"),
         F.min("trending_date").alias("start_date"),
         F.max("trending_date").alias("end_date"),
-        sorted_struct_list([F.col("video_id")], [F.col("video_id"), F.col("views")], ["video_id", "views"]).alias(
+        keyed_struct_list([F.col("video_id")], [F.col("video_id"), F.col("views")], ["video_id", "views"]).alias(
             "videos_views"
         ),
     )
@@ -332,7 +338,7 @@ def top_channels_by_views(feed: DataFrame, k: int = TOP_CHANNELS_BY_VIEWS) -> Da
         "start_date",
         "end_date",
         "total_views",
-        "videos_views",
+        order_struct_list(F.col("videos_views"), ["video_id", "views"]).alias("videos_views"),
     )
 
 
@@ -378,8 +384,12 @@ def credited_video_days(feed: DataFrame) -> DataFrame:
     )
 
 
+DAYS_FIELDS = ["video_id", "video_title", "trending_days"]
+
+
 def _days_list(n_col: str = "trending_days"):
-    return sorted_struct_list(
+    """Unsorted (video_id, video_title, trending_days) entries keyed by days desc, id, title (nulls last)."""
+    return keyed_struct_list(
         [neg(F.col(n_col)), F.col("video_id"), F.col("video_title").isNull(), F.coalesce(F.col("video_title"), F.lit(""))],
         [F.col("video_id"), F.col("video_title"), F.col(n_col)],
         ["video_id", "video_title", "trending_days"],
@@ -398,7 +408,7 @@ def top_channels_by_trending_days(feed: DataFrame, k: int = TOP_CHANNELS_BY_DAYS
         F.col("rank").cast("int").alias("rank"),
         F.col("channel_title").alias("channel_name"),
         "total_trending_days",
-        "videos_days",
+        order_struct_list(F.col("videos_days"), DAYS_FIELDS).alias("videos_days"),
     )
 
 
@@ -434,7 +444,7 @@ def top_channels_by_trending_days_literal(feed: DataFrame, k: int = TOP_CHANNELS
         F.col("rank").cast("int").alias("rank"),
         F.col("channel_title").alias("channel_name"),
         "total_trending_days",
-        "videos_days",
+        order_struct_list(F.col("videos_days"), DAYS_FIELDS).alias("videos_days"),
     )
 
 
