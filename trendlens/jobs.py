@@ -31,10 +31,12 @@ from trendlens.plans import building_blocks as _bb
 
 
 def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot table typed by the shared rules (a lazy projection)."""
     return _type(read_trend_snapshots(spark, tables_dir))
 
 
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category id to title, one row per id, ready to broadcast."""
     return category_names(read_category_docs(spark, tables_dir))
 
 
@@ -42,78 +44,97 @@ def names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_trending_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 videos with the most feed rows, with their latest title, description and counters."""
     return reports.top_trending_videos(typed_feed(spark, tables_dir))
 
 
 def top_trending_videos_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row of the 10 most-seen videos."""
     return reports.top_trending_videos_history(typed_feed(spark, tables_dir))
 
 
 def top_trending_videos_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top trending videos as one nested document with each video's history."""
     return reports.top_trending_videos_document(typed_feed(spark, tables_dir))
 
 
 def weekly_top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Monday-to-Sunday week, the category whose videos gained the most views inside it."""
     return reports.weekly_top_category(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def weekly_top_category_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly top category report as one document, newest week first."""
     return reports.weekly_top_category_document(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def weekly_category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category ranked inside every week by in-week view gain."""
     return reports.weekly_category_ranking(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def weekly_video_view_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views each video gained inside each week, per category."""
     return reports.weekly_video_view_gain(typed_feed(spark, tables_dir))
 
 
 def period_top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly top category rule applied to 30-day periods."""
     return reports.period_top_category(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def top_tags_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 30-day period, the 10 tags carried by the most distinct videos."""
     return reports.top_tags_per_period(typed_feed(spark, tables_dir))
 
 
 def top_tags_per_period_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tag report under its legacy counting rule."""
     return reports.top_tags_per_period_literal(typed_feed(spark, tables_dir))
 
 
 def top_tags_per_period_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tag report as one document, periods oldest first."""
     return reports.top_tags_per_period_document(typed_feed(spark, tables_dir))
 
 
 def list_tag_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 30-day periods holding dated rows, numbered oldest first."""
     return reports.list_tag_periods(typed_feed(spark, tables_dir))
 
 
 def top_channels_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 channels with the largest sum of their videos' peak views."""
     return reports.top_channels_by_views(typed_feed(spark, tables_dir))
 
 
 def top_channels_by_views_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top channels by views as one document in rank order."""
     return reports.top_channels_by_views_document(typed_feed(spark, tables_dir))
 
 
 def top_channels_by_trending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 channels whose distinct videos add up to the most trending days."""
     return reports.top_channels_by_trending_days(typed_feed(spark, tables_dir))
 
 
 def top_channels_by_trending_days_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel trending-days report under its legacy rule."""
     return reports.top_channels_by_trending_days_literal(typed_feed(spark, tables_dir))
 
 
 def top_channels_by_trending_days_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top channels by trending days as one document in rank order."""
     return reports.top_channels_by_trending_days_document(typed_feed(spark, tables_dir))
 
 
 def top_videos_by_like_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known category, the 10 videos with the best like ratio above 100,000 views."""
     return reports.top_videos_by_like_ratio(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def top_videos_by_like_ratio_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The like-ratio report as one document grouped by category."""
     return reports.top_videos_by_like_ratio_document(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
@@ -131,10 +152,12 @@ def type_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_category_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One (id, title) row per item of the category document."""
     return _flatten(read_category_docs(spark, tables_dir))
 
 
 def category_items_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category ids and titles paired by their position in the document."""
     return _items_by_position(read_category_docs(spark, tables_dir))
 
 
@@ -159,6 +182,7 @@ def ingest_feed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: header size, records, missing and extra columns, CRLF header, ragged records."""
     from trendlens.sources.landing_csv import csv_landing_file_audit as _audit
 
     return _audit(_feed_files(spark, tables_dir))
@@ -189,118 +213,147 @@ def daily_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def video_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per video: date span, trending days, rows, peak views, latest attributes."""
     return _vid.video_lifetime_summary(typed_feed(spark, tables_dir))
 
 
 def daily_view_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per video day, views gained since the video's previous trending day."""
     return _vid.daily_view_gain(typed_feed(spark, tables_dir))
 
 
 def falling_counter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video days whose views fell below the previous trending day's."""
     return _vid.falling_counter_report(typed_feed(spark, tables_dir))
 
 
 def longest_trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 longest runs of consecutive trending days of one video."""
     return _vid.longest_trending_streaks(typed_feed(spark, tables_dir))
 
 
 def new_videos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, distinct videos split into new and returning."""
     return _vid.new_videos_per_day(typed_feed(spark, tables_dir))
 
 
 def daily_top_videos_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the 10 videos with the most views."""
     return _vid.daily_top_videos_by_views(typed_feed(spark, tables_dir))
 
 
 def weekly_top_videos_by_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week, the 10 videos that gained the most views inside it."""
     return _vid.weekly_top_videos_by_gain(typed_feed(spark, tables_dir))
 
 
 def title_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For videos whose title changed, each title's first and last day."""
     return _vid.title_change_history(typed_feed(spark, tables_dir))
 
 
 def video_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned history of each video's title, channel, category and tags."""
     return _vid.video_attribute_history(typed_feed(spark, tables_dir))
 
 
 def sample_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row of a reproducible one-percent sample of videos."""
     return _vid.sample_videos(read_trend_snapshots(spark, tables_dir))
 
 
 def channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per channel: videos, rows, trending days, summed peak views, date span."""
     return _chan.channel_summary(typed_feed(spark, tables_dir))
 
 
 def top_channels_by_views_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the 10 channels with the largest summed peak views there."""
     return _chan.top_channels_by_views_per_category(typed_feed(spark, tables_dir))
 
 
 def channel_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos seen under two or more channel titles."""
     return _chan.channel_title_variants(typed_feed(spark, tables_dir))
 
 
 def like_ratio_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 channels with the best like ratio over their videos' latest rows."""
     return _chan.like_ratio_per_channel(typed_feed(spark, tables_dir))
 
 
 def channel_weekly_view_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and week, videos that gained views and the summed gain."""
     return _chan.channel_weekly_view_gain(typed_feed(spark, tables_dir))
 
 
 def category_daily_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and category, distinct videos and their summed views."""
     return _cat.category_daily_trending(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def category_share_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 30-day period, each category's share of video days."""
     return _cat.category_share_per_period(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def videos_with_category_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos filed under more than one category value."""
     return _cat.videos_with_category_changes(typed_feed(spark, tables_dir))
 
 
 def unknown_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed category ids missing from the category document, with their volume."""
     return _cat.unknown_category_report(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def category_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category titles that more than one id carries."""
     return _cat.category_title_conflicts(read_category_docs(spark, tables_dir))
 
 
 def category_document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems found in the category document, one row per kind and id."""
     return _cat.category_document_validation(read_category_docs(spark, tables_dir))
 
 
 def engagement_rate_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, likes, dislikes and comments relative to views on latest rows."""
     return _cat.engagement_rate_per_category(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def disabled_features_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, shares of videos with comments or ratings disabled or removed."""
     return _cat.disabled_features_share(read_trend_snapshots(spark, tables_dir))
 
 
 def time_to_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, days from publishing to a video's first trending day."""
     return _cat.time_to_trend(typed_feed(spark, tables_dir))
 
 
 def publish_hour_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos per UTC hour of their publish time."""
     return _cat.publish_hour_histogram(typed_feed(spark, tables_dir))
 
 
 def top_tags_per_period_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period, the 10 normalized tags on the most videos."""
     return _tags.top_tags_per_period_normalized(typed_feed(spark, tables_dir))
 
 
 def tag_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct videos per week and normalized tag."""
     return _tags.tag_weekly_usage(typed_feed(spark, tables_dir))
 
 
 def rising_tags_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period, the 10 tags whose video count grew most since the previous period."""
     return _tags.rising_tags_per_period(typed_feed(spark, tables_dir))
 
 
 def tag_cooccurrence_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 tag pairs that appear together on the most videos."""
     return _tags.tag_cooccurrence_top_pairs(typed_feed(spark, tables_dir))
 
 
@@ -313,18 +366,22 @@ def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw column: rows, nulls, values that fail typing, empty strings."""
     return _qual.feed_quality_summary(read_trend_snapshots(spark, tables_dir))
 
 
 def dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw rows with their number of copies."""
     return _qual.dedupe_snapshots(read_trend_snapshots(spark, tables_dir))
 
 
 def duplicate_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video days with two or more rows and whether their counters disagree."""
     return _qual.duplicate_day_report(read_trend_snapshots(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trending day, rows on time and late, with the worst delay."""
     return _qual.late_arrival_report(typed_feed(spark, tables_dir))
 
 
@@ -342,18 +399,22 @@ def merge_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_channels_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, estimated distinct channels and videos (HLL sketches)."""
     return _approx.approx_distinct_channels_per_day(typed_feed(spark, tables_dir))
 
 
 def approx_distinct_videos_per_tag_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and normalized tag, estimated distinct videos (HLL sketches)."""
     return _approx.approx_distinct_videos_per_tag_period(typed_feed(spark, tables_dir))
 
 
 def approx_view_quantiles_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, approximate median, p90 and p99 of videos' peak views."""
     return _approx.approx_view_quantiles_per_category(typed_feed(spark, tables_dir))
 
 
 def approx_heavy_hitter_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags carried by at least half a percent of all videos."""
     return _approx.approx_heavy_hitter_tags(typed_feed(spark, tables_dir))
 
 
@@ -361,14 +422,17 @@ def approx_heavy_hitter_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel titles grouped through videos seen under both, however long the chain."""
     return _graphs.channel_identity_groups(typed_feed(spark, tables_dir))
 
 
 def channel_tag_similarity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of channels whose tag vocabularies overlap by half or more."""
     return _graphs.channel_tag_similarity_components(typed_feed(spark, tables_dir))
 
 
 def tag_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most central tags of the co-occurrence graph (weighted PageRank)."""
     return _graphs.tag_cooccurrence_rank(typed_feed(spark, tables_dir))
 
 
@@ -376,18 +440,22 @@ def tag_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_trending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trending days predicted from each video's first snapshot."""
     return _models.predict_trending_days(typed_feed(spark, tables_dir))
 
 
 def classify_category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category predicted from each video's title, tags and description."""
     return _models.classify_category_from_text(typed_feed(spark, tables_dir), names(spark, tables_dir))
 
 
 def forecast_next_day_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video day's forecast of the next trending day's views."""
     return _models.forecast_next_day_views(typed_feed(spark, tables_dir))
 
 
 def video_growth_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's cluster by the shape of its view growth curve."""
     return _models.video_growth_clusters(typed_feed(spark, tables_dir))
 
 
@@ -412,31 +480,37 @@ def _stream_twice(spark: SparkSession, tables_dir: str, name: str, start, table:
 
 
 def stream_ingest_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files streamed into the typed feed, each file exactly once."""
     out = _stream_twice(spark, tables_dir, "stream_ingest", _streams.start_ingest_feed_files, "feed_files")
     return _streams.read_ingested_feed(spark, out)
 
 
 def stream_dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw rows, repeats dropped on the stream."""
     out = _stream_twice(spark, tables_dir, "stream_dedupe", _streams.start_dedupe_snapshots)
     return _streams.read_deduped(spark, out)
 
 
 def stream_late_rows_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows quarantined on the stream as late or undated."""
     out = _stream_twice(spark, tables_dir, "stream_quarantine", _streams.start_late_rows_quarantine)
     return _streams.read_quarantine(spark, out)
 
 
 def stream_first_trending_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per video from its first landed row."""
     out = _stream_twice(spark, tables_dir, "stream_alerts", _streams.start_first_trending_alerts)
     return _streams.read_alerts(spark, out)
 
 
 def stream_video_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current-state row per video, upserted as rows stream in."""
     out = _stream_twice(spark, tables_dir, "stream_latest", _streams.start_video_latest_state)
     return _streams.read_video_latest_state(spark, out)
 
 
 def stream_running_top_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 20 channels by summed peak views, republished after every batch."""
     out = _stream_twice(spark, tables_dir, "stream_top_channels", _streams.start_running_top_channels)
     return _streams.read_running_top_channels(spark, out)
 
