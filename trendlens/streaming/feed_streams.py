@@ -235,9 +235,15 @@ def _emit_closed(spark, out: str, windows: DataFrame, build, until) -> None:
     if not starts:
         return
     # Dynamic overwrite replaces only the emitted windows, so emitting one twice is harmless.
-    build(starts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "window_start"
-    ).parquet(f"{out}/result")
+    # Emitted rows are aggregates (one per channel or category), so one file per window suffices.
+    (
+        build(starts)
+        .repartition("window_start")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("window_start")
+        .parquet(f"{out}/result")
+    )
     spark.createDataFrame([(s,) for s in starts], "window_start date").write.mode("append").parquet(f"{out}/emitted")
 
 
