@@ -15,6 +15,7 @@ CASES = [
     (jobs.daily_view_gain, vs.DAILY_VIEW_GAIN_SQL),
     (jobs.falling_counter_report, vs.FALLING_COUNTER_REPORT_SQL),
     (jobs.longest_trending_streaks, vs.LONGEST_TRENDING_STREAKS_SQL),
+    (jobs.trending_reentries, vs.TRENDING_REENTRIES_SQL),
     (jobs.new_videos_per_day, vs.NEW_VIDEOS_PER_DAY_SQL),
     (jobs.daily_top_videos_by_views, vs.DAILY_TOP_VIDEOS_BY_VIEWS_SQL),
     (jobs.weekly_top_videos_by_gain, vs.WEEKLY_TOP_VIDEOS_BY_GAIN_SQL),

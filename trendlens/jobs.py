@@ -232,6 +232,11 @@ def longest_trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _vid.longest_trending_streaks(typed_feed(spark, tables_dir))
 
 
+def trending_reentries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each return of a video to trending after days off, with the gap and the new streak's length."""
+    return _vid.trending_reentries(typed_feed(spark, tables_dir))
+
+
 def new_videos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, distinct videos split into new and returning."""
     return _vid.new_videos_per_day(typed_feed(spark, tables_dir))

@@ -105,3 +105,17 @@ SELECT video_id, version, title, channel_title, category_id, tags, valid_from,
        CAST(lead(valid_from) OVER w - 1 AS DATE) AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
 FROM g WINDOW w AS (PARTITION BY video_id ORDER BY version)
 """
+
+TRENDING_REENTRIES_SQL = f"""
+WITH {TYPED_FEED_SQL},
+d AS (SELECT DISTINCT video_id, trending_date FROM feed WHERE trending_date IS NOT NULL),
+i AS (SELECT video_id, trending_date,
+             trending_date - CAST(row_number() OVER (PARTITION BY video_id ORDER BY trending_date) AS INTEGER) AS island
+      FROM d),
+s AS (SELECT video_id, min(trending_date) AS streak_start, max(trending_date) AS streak_end,
+             CAST(count(*) AS INTEGER) AS days FROM i GROUP BY video_id, island),
+l AS (SELECT *, lag(streak_end) OVER (PARTITION BY video_id ORDER BY streak_start) AS previous_end FROM s)
+SELECT video_id, previous_end, streak_start AS reentry_date,
+       CAST(streak_start - previous_end - 1 AS INTEGER) AS gap_days, days AS streak_days
+FROM l WHERE previous_end IS NOT NULL
+"""
