@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() write to the shared checkpoint folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, stored once as a table under the shared checkpoint folder.
+
+    Cuts the plan: later steps read the files, so a lost executor costs a
+    re-read, not a recomputation.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
