@@ -32,8 +32,7 @@ def token_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 def severity_model(spark: SparkSession, tables: str, docs: DataFrame) -> SeverityModel:
     """A toxicity model fitted on those of docs that the labels table covers."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    return fit_severity(docs.select("doc_id", "text").join(labels, "doc_id"), grade_col="label")
+    return fit_severity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.columns import free_name
+
 FEATURES = 8192
 #: Vectors held at once, as a dense block.
 BLOCK = 256
@@ -179,8 +181,8 @@ def identify_languages(
             names, scores = shared.value.nearest(texts.tolist())
             yield pd.DataFrame({"lang": names, "score": scores})
 
-    found = docs.withColumn("_found", nearest(F.col(text_col)))
-    rejected = (F.col("_found.lang") == UNKNOWN) | (1 - F.col("_found.score") > max_distance)
-    return found.withColumns(
-        {"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score"), "lang_rejected": rejected}
-    ).drop("_found")
+    name = free_name(docs, "found")
+    found = docs.withColumn(name, nearest(F.col(text_col)))
+    lang, score = F.col(name)["lang"], F.col(name)["score"]
+    rejected = (lang == UNKNOWN) | (1 - score > max_distance)
+    return found.withColumns({"lang_pred": lang, "lang_score": score, "lang_rejected": rejected}).drop(name)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.columns import free_name
+
 #: After a line end, or after a symbol other than a comma or an apostrophe and the space that follows.
 PARAGRAPH_END = r"(?<=\n)|(?<=[^\p{L}\p{N}\s,'] )"
 #: After a leaf whose last digit is 0, about every sixteenth.
@@ -28,20 +30,22 @@ def with_tree(docs: DataFrame, text_col: str, tree_col: str) -> DataFrame:
     A null text has the tree of an empty one. leaves and sections hold 64
     bits of each hash, in text order; the root is a whole SHA-256.
     """
-    hashes = F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), PARAGRAPH_END), lambda x: F.md5(x.cast("binary")))
-    sections = F.split(F.concat(F.array_join("_leaves", " "), F.lit(" ")), SECTION_END)
+    leaves_col, sections_col = free_name(docs, "leaves"), free_name(docs, "sections")
+    pieces = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), PARAGRAPH_END), lambda x: x != "")
+    hashes = F.transform(pieces, lambda x: F.md5(x.cast("binary")))
+    sections = F.split(F.concat(F.array_join(leaves_col, " "), F.lit(" ")), SECTION_END)
     return (
-        docs.withColumn("_leaves", hashes)
-        .withColumn("_sections", F.transform(sections, lambda x: F.sha2(x, 256)))
+        docs.withColumn(leaves_col, hashes)
+        .withColumn(sections_col, F.transform(sections, lambda x: F.sha2(x, 256)))
         .withColumn(
             tree_col,
             F.struct(
-                F.sha2(F.array_join("_sections", " "), 256).alias("root"),
-                F.transform("_sections", lambda x: F.xxhash64(x)).alias("sections"),
-                F.transform("_leaves", lambda x: F.xxhash64(x)).alias("leaves"),
+                F.sha2(F.array_join(sections_col, " "), 256).alias("root"),
+                F.transform(sections_col, lambda x: F.xxhash64(x)).alias("sections"),
+                F.transform(leaves_col, lambda x: F.xxhash64(x)).alias("leaves"),
             ),
         )
-        .drop("_leaves", "_sections")
+        .drop(leaves_col, sections_col)
     )
 
 

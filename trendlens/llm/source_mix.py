@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.llm.columns import free_name
 from trendlens.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -159,9 +160,8 @@ def _corrected(drawn: DataFrame, max_copies: float) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
     """The rows of docs, each as often as the mix takes it. Rows that repeat an id are all taken as often."""
-    copies = mix_sources(docs, id_col=id_col, **how).groupBy("id").agg(F.max("copies").alias("_copies"))
-    chosen = copies.where(F.col("_copies") > 0).withColumnRenamed("id", "_id")
-    repeated = docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(
-        *(docs[c] for c in docs.columns)
-    )
+    of, times, copy = (free_name(docs, x) for x in ("of", "times", "copy"))
+    copies = mix_sources(docs, id_col=id_col, **how).groupBy("id").agg(F.max("copies").alias(times))
+    chosen = copies.where(F.col(times) > 0).withColumnRenamed("id", of)
+    repeated = docs.join(chosen, docs[id_col].eqNullSafe(chosen[of]))
+    return repeated.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))).select(*docs.columns)

@@ -107,6 +107,11 @@ class TokenTree:
         return edited, end - begin
 
 
+def _offset(value: float | None) -> int:
+    """A whole number; 0 for null, which arrives as None or, among other numbers, as NaN."""
+    return 0 if value is None or value != value else int(value)
+
+
 @cache
 def _counter(ranks: Broadcast):
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
@@ -142,7 +147,7 @@ def recount(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", tr
                 text, tree, encoded = text or "", TokenTree(np.array(chars), np.array(tokens)), 0
                 for change in changes if changes is not None else ():
                     if change is not None:
-                        start, stop = change["start"] or 0, change["stop"] or 0
+                        start, stop = _offset(change["start"]), _offset(change["stop"])
                         text, more = tree.edit(text, start, stop, change["replacement"] or "", _counter(shared))
                         encoded += more
                 rows.append((text, {"chars": tree.chars, "tokens": tree.tokens}, encoded))

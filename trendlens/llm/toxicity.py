@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.columns import free_name
+
 WORDS = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count as features beside whole words; they catch unseen endings.
 BEGINNINGS = (4, 5)
@@ -51,7 +53,7 @@ class SeverityModel:
     def above(self, text: str | None) -> np.ndarray:
         """P(grade > k) for each threshold k; all zero without a fitted grade."""
         score = sum(self.weights[x] for x in text_features(text) & self.weights.keys())
-        return _sigmoid(score - self.thresholds)
+        return np.where(np.isinf(self.thresholds), 0.0, _sigmoid(score - self.thresholds))
 
 
 def telling_features(
@@ -114,26 +116,40 @@ def separating_chance(scores: np.ndarray, toxic: np.ndarray, false_alarm: float
 
 
 def fit_severity(
-    labelled: DataFrame, text_col: str = "text", grade_col: str = "toxic", sample_rows: int = 4000, seed: int = 13
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    grade_col: str = "toxic",
+    sample_rows: int = 4000,
+    seed: int = 13,
 ) -> SeverityModel:
-    """Fit on rows with a text and a grade (whole numbers, 0 = clean); other rows are left out.
+    """Fit on documents that labels (id_col, grade_col) grade with whole numbers, 0 for clean.
 
-    Without clean or without toxic rows nothing can be learned, and the model grades every text 0.
+    About sample_rows labels of each grade are drawn by their id, and only
+    the documents they name are read further. Null ids, grades and texts
+    are left out. Without clean or without toxic rows nothing can be
+    learned, and the model grades every text 0.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).dropna()
-    sizes = {r["grade"]: r["count"] for r in rows.groupBy("grade").count().collect()}  # one row a grade
+    graded = labels.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")).dropna()
+    sizes = {r["grade"]: r["count"] for r in graded.groupBy("grade").count().collect()}  # one row a grade
     if len(sizes) < 2:
         return SeverityModel({}, np.array([np.inf]))
     share = F.create_map(*(F.lit(x) for grade, n in sizes.items() for x in (grade, sample_rows / n)))
-    part = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(part < share[F.col("grade")]).toPandas().sort_values(["grade", "text"])
+    part = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000)) / 1_000_000
+    drawn = graded.where(part < share[F.col("grade")])
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    # The drawn labels are bounded by sample_rows a grade, so each task can hold them.
+    sample = texts.join(F.broadcast(drawn), "id").select("grade", "text").toPandas().sort_values(["grade", "text"])
+    if sample["grade"].nunique() < 2:
+        return SeverityModel({}, np.array([np.inf]))
     features = [text_features(x) for x in sample["text"]]
     grades = np.unique(sample["grade"].to_numpy(), return_inverse=True)[1]
     telling = {x: k for k, x in enumerate(telling_features(features, grades > 0))}
     x = np.zeros((len(features), len(telling)), np.float32)
     for row, held in zip(x, features, strict=True):
         row[[telling[f] for f in held & telling.keys()]] = 1
-    if len(sizes) == 2:
+    if grades.max() == 1:
         held = x.sum(axis=1)
         if (severe := (grades > 0) & (held > np.median(held[grades > 0]))).any():
             grades = grades + severe
@@ -159,11 +175,12 @@ def grade_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
             above = np.stack([shared.value.above(x) for x in texts]) if len(texts) else np.zeros((0, 1))
             yield pd.DataFrame({"severity": above.sum(axis=1), "chance": above[:, 0]})
 
-    graded = docs.withColumn("_graded", grade(F.col(text_col)))
+    name = free_name(docs, "graded")
+    graded = docs.withColumn(name, grade(F.col(text_col)))
     return graded.withColumns(
         {
-            "severity": F.col("_graded.severity"),
-            "toxic_chance": F.col("_graded.chance"),
-            "toxic": F.col("_graded.chance") >= (model.least if least is None else least),
+            "severity": F.col(name)["severity"],
+            "toxic_chance": F.col(name)["chance"],
+            "toxic": F.col(name)["chance"] >= (model.least if least is None else least),
         }
-    ).drop("_graded")
+    ).drop(name)
