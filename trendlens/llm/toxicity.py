@@ -16,7 +16,6 @@ The model is fitted on a sample of about `sample_rows` texts of each label.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.columns import free_name
+from trendlens.session import written
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count as features beside whole words; they catch unseen endings.
@@ -57,16 +57,17 @@ class SeverityModel:
 
 
 def telling_features(
-    texts: list[set[str]], toxic: np.ndarray, share: float = 0.004, surplus: float = 8.0, most: int = 300
+    sample: DataFrame, toxic_rows: int, clean_rows: int, share: float = 0.004, surplus: float = 8.0, most: int = 300
 ) -> list[str]:
-    """Features that a share of the toxic texts holds, `surplus` times as often as clean texts do, the strongest first."""
-    held = (Counter(), Counter())
-    for features, kind in zip(texts, toxic, strict=True):
-        held[int(kind)].update(features)
-    clean_rows, toxic_rows = max(1, int((~toxic).sum())), max(1, int(toxic.sum()))
-    least = max(3, share * toxic_rows)
-    lift = {x: (n / toxic_rows) / ((held[0][x] + 0.5) / clean_rows) for x, n in held[1].items() if n >= least}
-    return sorted((x for x, v in lift.items() if v >= surplus), key=lambda x: (-lift[x], x))[:most]
+    """Features that a share of the toxic texts holds, `surplus` times as often as clean texts do, the strongest first.
+
+    sample has the columns grade and features.
+    """
+    held = sample.select((F.col("grade") > 0).cast("int").alias("toxic"), F.explode("features").alias("feature"))
+    counts = held.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    lift = (F.col("toxic") / toxic_rows) / ((F.col("clean") + 0.5) / clean_rows)
+    strong = counts.where((F.col("toxic") >= max(3, share * toxic_rows)) & (lift >= surplus))
+    return [r.feature for r in strong.orderBy(lift.desc(), "feature").limit(most).collect()]
 
 
 def fit_thresholds(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 1e-4):
@@ -140,15 +141,19 @@ def fit_severity(
     drawn = graded.where(part < share[F.col("grade")])
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     # The drawn labels are bounded by sample_rows a grade, so each task can hold them.
-    sample = texts.join(F.broadcast(drawn), "id").select("grade", "text").toPandas().sort_values(["grade", "text"])
-    if sample["grade"].nunique() < 2:
+    features = F.pandas_udf(lambda texts: texts.map(lambda x: list(text_features(x))), "array<string>")
+    sample = written(texts.join(F.broadcast(drawn), "id").select("grade", features("text").alias("features")), "toxicity-sample")
+    rows = {r["grade"]: r["count"] for r in sample.groupBy("grade").count().collect()}
+    clean_rows = rows.get(min(sizes), 0)
+    if len(rows) < 2 or not clean_rows:
         return SeverityModel({}, np.array([np.inf]))
-    features = [text_features(x) for x in sample["text"]]
-    grades = np.unique(sample["grade"].to_numpy(), return_inverse=True)[1]
-    telling = {x: k for k, x in enumerate(telling_features(features, grades > 0))}
-    x = np.zeros((len(features), len(telling)), np.float32)
-    for row, held in zip(x, features, strict=True):
-        row[[telling[f] for f in held & telling.keys()]] = 1
+    telling = {x: k for k, x in enumerate(telling_features(sample, sum(rows.values()) - clean_rows, clean_rows))}
+    held_of = F.array_sort(F.array_intersect("features", F.lit(list(telling)).cast("array<string>")))
+    fitted = sorted((r.grade, r.held) for r in sample.select("grade", held_of.alias("held")).collect())
+    grades = np.unique([grade for grade, _ in fitted], return_inverse=True)[1]
+    x = np.zeros((len(fitted), len(telling)), np.float32)
+    for row, (_, held) in zip(x, fitted, strict=True):
+        row[[telling[f] for f in held]] = 1
     if grades.max() == 1:
         held = x.sum(axis=1)
         if (severe := (grades > 0) & (held > np.median(held[grades > 0]))).any():
