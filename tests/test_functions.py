@@ -119,3 +119,8 @@ def test_empty_feed(spark):
     for doc, col in docs:
         rows = doc.collect()
         assert len(rows) == 1 and rows[0][col] == []
+
+
+def test_counters_may_stand_between_any_white_space(spark):
+    rows = spark.createDataFrame([("\t12\n",), (" +7 ",), ("1 2",), ("\t",)], "text string")
+    assert [r[0] for r in rows.select(parse_counter("text")).collect()] == [12, 7, None, None]

@@ -98,3 +98,9 @@ def test_files_missing_columns_are_held_back(spark):
     assert [r.file_name for r in files_ready_for_ingest(files).collect()] == ["f0.csv"]
     held = held_back_files(files).collect()
     assert [r.file_name for r in held] == ["f1.csv"] and "views" in held[0].missing_columns
+
+
+def test_lone_carriage_returns_and_inner_quotes_stay_in_their_field(spark):
+    body = 'video_id,title,tags\r\na,one\rline,5" pipe\r\nb,"x\ry, ""z""",t"a"g\r\n'
+    got = parse_landing_files(_files(spark, [body])).select("video_id", "title", "tags").collect()
+    assert sorted(map(tuple, got)) == [("a", "one\rline", '5" pipe'), ("b", 'x\ry, "z"', 't"a"g')]

@@ -26,7 +26,7 @@ def _made_up_feed(spark, n_videos=600, seed=3):
     """A feed whose text reveals the category and whose first-day views reveal the trend length."""
     rng = random.Random(seed)
     rows = []
-    start = dt.date(2025, 11, 14)
+    start = dt.date(2025, 4, 14)
     for i in range(n_videos):
         cat = rng.choice(sorted(CATEGORY_WORDS))
         words = rng.sample(CATEGORY_WORDS[cat], 2) + rng.sample(FILLER, 2)
@@ -66,8 +66,8 @@ def test_trending_days_learns_from_first_snapshot(spark):
     median = data.where("NOT held_out").agg(F.expr("percentile(label, 0.5)")).first()[0]
     rows = [r for r in models.predict_trending_days(feed).collect() if r.held_out]
     assert rows
-    mae = sum(abs(r.predicted_trending_days - r.actual_trending_days) for r in rows) / len(rows)
-    base = sum(abs(median - r.actual_trending_days) for r in rows) / len(rows)
+    mae = sum(abs(r.predicted_days - r.trending_days) for r in rows) / len(rows)
+    base = sum(abs(median - r.trending_days) for r in rows) / len(rows)
     assert mae < 0.5 * base
 
 
@@ -88,7 +88,7 @@ def test_forecast_beats_persistence_on_the_feed(spark, sf001):
 
 
 def test_models_score_every_video_once(spark, sf001):
-    feed = jobs.typed_feed(spark, sf001)
+    feed = jobs.typed_archive(spark, sf001)
     dated = feed.where("trending_date IS NOT NULL").select("video_id").distinct().count()
     rows = jobs.predict_trending_days(spark, sf001).collect()
     assert len(rows) == len({r.video_id for r in rows}) == dated

@@ -21,8 +21,8 @@ INSTANT_SHAPE = (
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 )
 
-# A counter is an optionally signed run of ASCII digits, with spaces around.
-COUNTER_SHAPE = r"^ *[+-]?[0-9]+ *$"
+# A counter is an optionally signed run of ASCII digits, with white space around.
+COUNTER_SHAPE = r"^\s*([+-]?[0-9]+)\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def parse_trending_date(c: Column | str) -> Column:
 def parse_counter(c: Column | str) -> Column:
     """Trimmed integer text to a signed 64-bit value; decimals, words, overflow give null."""
     c = _col(c)
-    return F.when(c.rlike(COUNTER_SHAPE), F.trim(c).try_cast("long"))
+    return F.when(c.rlike(COUNTER_SHAPE), F.regexp_extract(c, COUNTER_SHAPE, 1).try_cast("long"))
 
 
 def parse_instant(c: Column | str) -> Column:

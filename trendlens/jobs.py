@@ -15,7 +15,7 @@ from trendlens.plans import reports
 from trendlens.sources.categories import category_items_by_position as _items_by_position
 from trendlens.sources.categories import category_names, load_category_dimension as _flatten
 from trendlens.sources.snapshots import type_snapshots as _type
-from trendlens.sources.tables import read_category_docs, read_trend_snapshots
+from trendlens.sources.tables import read_category_docs, read_table, read_trend_snapshots
 from trendlens.plans import categories as _cat
 from trendlens.plans import channels as _chan
 from trendlens.plans import feed_quality as _qual
@@ -35,6 +35,11 @@ def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _type(read_trend_snapshots(spark, tables_dir))
 
 
+def typed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed of the year before, typed by the same rules."""
+    return _type(read_table(spark, tables_dir, "trend_archive"))
+
+
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category id to title, one row per id, ready to broadcast."""
     return category_names(read_category_docs(spark, tables_dir))
@@ -446,12 +451,12 @@ def tag_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_trending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trending days predicted from each video's first snapshot."""
-    return _models.predict_trending_days(typed_feed(spark, tables_dir))
+    return _models.predict_trending_days(typed_archive(spark, tables_dir))
 
 
 def classify_category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category predicted from each video's title, tags and description."""
-    return _models.classify_category_from_text(typed_feed(spark, tables_dir), names(spark, tables_dir))
+    return _models.classify_category_from_text(typed_archive(spark, tables_dir), names(spark, tables_dir))
 
 
 def forecast_next_day_views(spark: SparkSession, tables_dir: str) -> DataFrame:

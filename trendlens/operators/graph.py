@@ -1,11 +1,7 @@
 """Graph operators as iterative DataFrame jobs.
 
-connected_components: min-label propagation with pointer jumping over an
-undirected edge list. Each round moves labels across edges, then lets
-every node adopt its label's label, which halves path lengths, so long
-chains converge in a logarithmic number of rounds rather than one round
-per hop. State is checkpointed to the shared checkpoint folder every
-round, so plans stay small and a lost executor only replays one round.
+connected_components: every node's component, by contraction of the edge
+list (trendlens.operators.components).
 
 weighted_pagerank: power iteration of PageRank on a weighted, undirected
 graph with uniform teleport and dangling mass spread evenly.
@@ -16,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.session import ensure_checkpoint_dir
+from trendlens.operators.components import linked_components
+from trendlens.session import ensure_checkpoint_dir, written
 
 MAX_ROUNDS = 200
 
@@ -41,38 +38,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     nodes: one column `node`; edges: columns `src`, `dst` (undirected;
     self-loops and repeats are harmless).
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().persist()
-    labels = _cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct(), 0)
-    for round_no in range(1, MAX_ROUNDS + 1):
-        pushed = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")
-        )
-        merged = (
-            labels.select("node", "label", F.col("label").alias("own"))
-            .unionByName(pushed)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("own").alias("old"))
-        )
-        jumped = (
-            merged.alias("m")
-            .join(merged.select("node", "label").alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(
-                F.col("m.node").alias("node"),
-                F.least("m.label", F.coalesce("p.label", "m.label")).alias("label"),
-                F.col("m.old").alias("old"),
-            )
-        )
-        nxt = _cut_lineage(jumped, round_no)
-        # One job per round: it materializes the new labels and counts the nodes that moved.
-        changed = nxt.where(F.col("label") != F.col("old")).count()
-        labels = nxt.drop("old")
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels.withColumnRenamed("label", "component")
+    linked = linked_components(edges)
+    return nodes.select("node").distinct().join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def weighted_pagerank(
@@ -96,10 +65,9 @@ def weighted_pagerank(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
     out_weight = und.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    transitions = (
-        und.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
-        .repartition("src")
-        .persist()
+    # A stored table, so that each round's join may split the edges of a hub node.
+    transitions = written(
+        und.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")), "transitions"
     )
     node_list = nodes.select("node").distinct()
     dangling = node_list.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").select(
@@ -141,5 +109,6 @@ def weighted_pagerank(
             threshold_score = ranked
         if threshold_score is not None and error_bound <= tolerance * threshold_score * 0.5:
             break
-    transitions.unpersist()
+    else:
+        raise RuntimeError("PageRank did not reach the tolerance; raise it or lower the damping")
     return scores.select("node", "score")

@@ -74,6 +74,6 @@ def tag_cooccurrence_rank(feed: DataFrame, k: int = TOP_CENTRAL_TAGS) -> DataFra
     edges = tag_cooccurrence_counts(feed).select(
         F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("videos").cast("double").alias("weight")
     )
-    scores = weighted_pagerank(nodes, edges)
+    scores = weighted_pagerank(nodes, edges, top_n_checked=k)
     top = top_k(scores, [F.col("score").desc(), F.col("node").asc()], k)
     return top.select(F.col("rank").cast("int").alias("rank"), F.col("node").alias("tag"), "score")

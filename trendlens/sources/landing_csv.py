@@ -22,12 +22,15 @@ FEED_FILES_DDL = "file_name string, landed_at timestamp, body string"
 
 # A quoted field: quotes around text in which a quote is written twice.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-# A record: unquoted text without line breaks and quoted fields, up to a line break.
-RECORD_PATTERN = r'(?:[^"\r\n]++|' + _QUOTED + r")++"
+# Text up to a comma or a line break (LF or CRLF; a CR alone belongs to the text). Quotes inside it are plain text.
+_BARE = r"(?:[^,\r\n]|\r(?!\n))*+"
+_FIELD = r"(?:" + _QUOTED + _BARE + r"|" + _BARE + r")"
+# A record that is not empty: fields and commas up to a line break.
+RECORD_PATTERN = r"(?!\r?\n)(?=[\s\S])" + _FIELD + r"(?:," + _FIELD + r")*+"
 # A field, always read with the comma in front of it (the record gets one prepended).
 FIELD_PATTERN = r",(" + _QUOTED + r"|[^,]*+)"
 # The header record and the line break after it.
-HEADER_BREAK_PATTERN = r"^(?:[^\"\r\n]++|" + _QUOTED + r")*+(\r?\n)"
+HEADER_BREAK_PATTERN = r"^" + _FIELD + r"(?:," + _FIELD + r")*+(\r?\n)"
 
 # Columns the typed landing feed carries, in output order.
 INGEST_COLUMNS = [
