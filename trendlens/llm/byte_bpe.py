@@ -30,17 +30,18 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 #: White space as Unicode defines it, as the inside of a regular expression's brackets and one by one.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_CHARACTERS = frozenset(x for x in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", x))
-#: Characters of text that are encoded at once.
-BLOCK = 1 << 22
+#: Bytes of text that are encoded at once.
+BLOCK = 1 << 21
 #: Distinct stretches of text whose ids a task remembers; then it starts afresh.
-REMEMBERED = 300_000
-MEMORY = "160MB"
+REMEMBERED = 100_000
+MEMORY = "100MB"
 
 #: Bits of a row's key that hold its position inside its pre-token; the bits above number the pre-token.
 POSITION = 24
@@ -280,10 +281,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def step(texts: pa.Array):
-        texts = ["" if x is None else x for x in texts.to_pylist()]
-        for rows in _blocks([len(x) for x in texts], BLOCK):
+        for rows in _blocks(pc.binary_length(texts).fill_null(0).to_pylist(), BLOCK):
             codec = _codec(shared)
-            ids = codec.encode(texts[rows])
+            ids = codec.encode([x or "" for x in texts[rows].to_pylist()])
             yield rows, [_lists(ids), *([pa.array(codec.decode(ids), pa.binary())] if decoded else [])]
 
     return _mapped(docs, text_col, {"ids": "array<int>"} | ({"decoded": "binary"} if decoded else {}), step)
