@@ -14,7 +14,7 @@ character after it are therefore the context that is encoded again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -112,7 +112,7 @@ def _offset(value: float | None) -> int:
     return 0 if value is None or value != value else int(value)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _counter(ranks: Broadcast):
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text))
