@@ -4,9 +4,10 @@ A text is cut into pre-tokens by the split pattern, and each pre-token is
 encoded on its own. A recursive query holds one row for each token of a
 pre-token and its position. In every step the rows are joined with the
 merge table, and each pre-token contracts its leftmost pair of the lowest
-rank (and pairs that this can't affect), until no pair is left that
-merges. Decoding joins ids with the
-vocabulary and puts the pieces together by an ordered aggregation.
+rank, until no pair is left that merges. Long pre-tokens contract in the
+same step all pairs that this can't affect, so that their steps stay few.
+Decoding joins ids with the vocabulary and puts the pieces together by an
+ordered aggregation.
 
 Spark splits the texts over tasks. A task encodes each pre-token it has
 not met before once, all new ones of a block of texts in one query.
@@ -46,10 +47,45 @@ MEMORY = "100MB"
 #: Bits of a row's key that hold its position inside its pre-token; the bits above number the pre-token.
 POSITION = 24
 
+#: Bytes up to which a pre-token contracts one pair in each step.
+SHORT = 64
+#: Bits of a pair's number that hold its right token.
+RIGHT = 31
+
+#: One row for each token, its key in text order without gaps. Each step finds every pre-token's leftmost pair of the
+#: lowest rank, gives its left row the merged token, drops its right row and moves the rows after it up by one.
+MERGE_SHORT = f"""
+WITH RECURSIVE tokens(key, id, open) AS (
+    SELECT key, id, true FROM symbols
+    UNION ALL
+    (WITH neighbours AS (
+         SELECT key, (id::BIGINT << {RIGHT}) | lead(id) OVER by_key AS pair, lead(key) OVER by_key AS next_key
+         FROM tokens WHERE open
+         WINDOW by_key AS (ORDER BY key)
+     ),
+     first AS (
+         SELECT key >> {POSITION} AS word, min((merged::BIGINT << {POSITION}) | (key & {(1 << POSITION) - 1})) AS turn
+         FROM neighbours JOIN merges USING (pair)
+         WHERE next_key = key + 1
+         GROUP BY word
+     ),
+     placed AS (
+         SELECT key, id, turn >> {POSITION} AS merged, (word << {POSITION}) | (turn & {(1 << POSITION) - 1}) AS place
+         FROM tokens LEFT JOIN first ON word = key >> {POSITION}
+         WHERE open
+     )
+     SELECT CASE WHEN key > place THEN key - 1 ELSE key END,
+            CASE WHEN key = place THEN merged::INT ELSE id END,
+            place IS NOT NULL
+     FROM placed WHERE place IS NULL OR key <> place + 1)
+)
+SELECT list(id ORDER BY key) AS ids FROM tokens WHERE NOT open GROUP BY key >> {POSITION} ORDER BY key >> {POSITION}
+"""
+
 #: One row for each token, its key in text order. In each step a pair contracts if it is its pre-token's leftmost of
 #: the lowest rank, or if no pair that can ever form on its left or right has a lower rank, so that the order of the
 #: two contractions makes no difference. A run of equal tokens contracts every second pair from its left end on.
-MERGE_TOKENS = f"""
+MERGE_LONG = f"""
 WITH RECURSIVE tokens(key, id, open) AS (
     SELECT key, id, true FROM symbols
     UNION ALL
@@ -138,27 +174,24 @@ def _patterns() -> tuple[re.Pattern, re.Pattern]:
 Pairs = dict[tuple[int, int], int]
 
 
-def _pair_ranks(ranks: dict[bytes, int]) -> tuple[Pairs, Pairs, Pairs]:
-    """Rank of each pair that merges, and for neighbours (a, b) the lowest rank with which
+def _merges(ranks: dict[bytes, int]) -> Pairs:
+    """Rank of each pair of tokens that merges."""
+    cuts = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+    return {(ranks[left], ranks[right]): rank for left, right, rank in cuts if left in ranks and right in ranks}
 
-    b can merge with a token that ends in a, and a with a token that begins with b.
-    """
-    merged, on_left, on_right = {}, {}, {}
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = token[:cut], token[cut:]
-            if left not in ranks or right not in ranks:
-                continue
-            merged[ranks[left], ranks[right]] = rank
-            for start in range(cut):
-                if (end := ranks.get(left[start:])) is not None:
-                    pair = (end, ranks[right])
-                    on_left[pair] = min(rank, on_left.get(pair, rank))
-            for stop in range(1, len(right) + 1):
-                if (begin := ranks.get(right[:stop])) is not None:
-                    pair = (ranks[left], begin)
-                    on_right[pair] = min(rank, on_right.get(pair, rank))
-    return merged, on_left, on_right
+
+def _outer_ranks(ranks: dict[bytes, int], merges: Pairs) -> tuple[Pairs, Pairs]:
+    """For neighbours (a, b) the lowest rank with which b can merge with a token that ends in a, and a with one that begins with b."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    on_left, on_right = {}, {}
+    for (left, right), rank in merges.items():
+        for start in range(len(tokens[left])):
+            if (end := ranks.get(tokens[left][start:])) is not None:
+                on_left[end, right] = min(rank, on_left.get((end, right), rank))
+        for stop in range(1, len(tokens[right]) + 1):
+            if (begin := ranks.get(tokens[right][:stop])) is not None:
+                on_right[left, begin] = min(rank, on_right.get((left, begin), rank))
+    return on_left, on_right
 
 
 class Codec:
@@ -169,11 +202,10 @@ class Codec:
         self.words: dict[str, bytes] = {}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
-        merged, on_left, on_right = _pair_ranks(ranks)
-        pairs = list(merged.keys() | on_left.keys() | on_right.keys())
-        left, right = np.array(pairs, np.int32).reshape(-1, 2).T
-        known = {name: [d.get(x) for x in pairs] for name, d in (("merged", merged), ("on_left", on_left), ("on_right", on_right))}
-        self._table("pairs", left_id=left, right_id=right, **{k: pa.array(v, pa.int32()) for k, v in known.items()})
+        self.merges = _merges(ranks)
+        left, right = np.array(list(self.merges), np.int64).reshape(-1, 2).T
+        self._table("merges", pair=(left << RIGHT) | right, merged=np.array([*self.merges.values()], np.int32))
+        self.knows_outer_ranks = False
         # Each byte as the character of the same number, so that pieces join as text whatever bytes they hold.
         self._table("vocabulary", id=np.array([*ranks.values()], np.int32), piece=[x.decode("latin-1") for x in ranks])
 
@@ -182,22 +214,43 @@ class Codec:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
+    def _add_outer_ranks(self) -> None:
+        """Create the table that long pre-tokens need besides the merges."""
+        on_left, on_right = _outer_ranks(self.ranks, self.merges)
+        pairs = list(self.merges.keys() | on_left.keys() | on_right.keys())
+        left, right = np.array(pairs, np.int32).reshape(-1, 2).T
+        known = {"merged": self.merges, "on_left": on_left, "on_right": on_right}
+        columns = {name: pa.array([d.get(x) for x in pairs], pa.int32()) for name, d in known.items()}
+        self._table("pairs", left_id=left, right_id=right, **columns)
+        self.knows_outer_ranks = True
+
+    def _contract(self, words: list[bytes], query: str) -> Iterator[bytes]:
+        """Ids of each pre-token by a recursive query, as the bytes of 32-bit numbers."""
+        if not words:
+            return iter(())
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        number = np.repeat(np.arange(len(words)), lengths)
+        key = (number << POSITION) | (np.arange(lengths.sum()) - starts)
+        self.db.register("symbols", pa.table({"key": key, "id": self.single[np.frombuffer(b"".join(words), np.uint8)]}))
+        ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
+        self.db.unregister("symbols")
+        flat, ends = ids.values.to_numpy().astype(np.int32).tobytes(), (4 * ids.offsets.to_numpy()).tolist()
+        return (flat[a:b] for a, b in pairwise(ends))
+
     def merge(self, words: list[str]) -> list[bytes]:
         """Ids of each pre-token, as the bytes of 32-bit numbers."""
-        known = [self.ranks.get(w.encode()) for w in words]
-        unknown = [w.encode() for w, rank in zip(words, known, strict=True) if rank is None]
-        merged = iter(())
-        if unknown:
-            lengths = np.fromiter(map(len, unknown), np.int64, len(unknown))
-            starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-            number = np.repeat(np.arange(len(unknown)), lengths)
-            key = (number << POSITION) | (np.arange(lengths.sum()) - starts)
-            self.db.register("symbols", pa.table({"key": key, "id": self.single[np.frombuffer(b"".join(unknown), np.uint8)]}))
-            ids = self.db.sql(MERGE_TOKENS).to_arrow_table()["ids"].combine_chunks()
-            self.db.unregister("symbols")
-            flat, ends = ids.values.to_numpy().astype(np.int32).tobytes(), (4 * ids.offsets.to_numpy()).tolist()
-            merged = (flat[a:b] for a, b in pairwise(ends))
-        return [next(merged) if rank is None else rank.to_bytes(4, sys.byteorder) for rank in known]
+        raw = [w.encode() for w in words]
+        unknown = [w for w in raw if w not in self.ranks]
+        long = [w for w in unknown if len(w) > SHORT]
+        if long and not self.knows_outer_ranks:
+            self._add_outer_ranks()
+        short_ids = self._contract([w for w in unknown if len(w) <= SHORT], MERGE_SHORT)
+        long_ids = self._contract(long, MERGE_LONG)
+        return [
+            self.ranks[w].to_bytes(4, sys.byteorder) if w in self.ranks else next(short_ids if len(w) <= SHORT else long_ids)
+            for w in raw
+        ]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
