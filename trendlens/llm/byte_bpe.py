@@ -40,7 +40,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_CHARACTERS = frozenset(x for x in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", x))
 #: Bytes of text that are encoded at once.
 BLOCK = 1 << 21
-#: Distinct stretches of text whose ids a task remembers; then it starts afresh.
+#: Distinct pre-tokens whose ids a task remembers; then it starts afresh.
 REMEMBERED = 100_000
 MEMORY = "100MB"
 
@@ -79,7 +79,7 @@ WITH RECURSIVE tokens(key, id, open) AS (
             place IS NOT NULL
      FROM placed WHERE place IS NULL OR key <> place + 1)
 )
-SELECT list(id ORDER BY key) AS ids FROM tokens WHERE NOT open GROUP BY key >> {POSITION} ORDER BY key >> {POSITION}
+SELECT (key >> {POSITION})::INT AS word, id FROM tokens WHERE NOT open ORDER BY key
 """
 
 #: One row for each token, its key in text order. In each step a pair contracts if it is its pre-token's leftmost of
@@ -126,7 +126,7 @@ WITH RECURSIVE tokens(key, id, open) AS (
      moved AS (SELECT *, lag(taken, 1, false) OVER (ORDER BY key) AS gone FROM chosen)
      SELECT key, CASE WHEN taken THEN merged ELSE id END, first_turn IS NOT NULL FROM moved WHERE NOT gone)
 )
-SELECT list(id ORDER BY key) AS ids FROM tokens WHERE NOT open GROUP BY key >> {POSITION} ORDER BY key >> {POSITION}
+SELECT (key >> {POSITION})::INT AS word, id FROM tokens WHERE NOT open ORDER BY key
 """
 
 JOIN_PIECES = """
@@ -157,18 +157,13 @@ def _class(kind: str) -> str:
 
 
 @cache
-def _patterns() -> tuple[re.Pattern, re.Pattern]:
-    """Stretches that end before white space, and the pre-tokens inside them.
-
-    White space after anything else always begins a pre-token, so a text
-    can be cut there and the stretches split on their own.
-    """
+def _pretoken() -> re.Pattern:
+    """The split pattern: each match is a pre-token, and together they are the whole text."""
     letter, number = _class("L"), _class("N")
-    pretoken = (
+    return re.compile(
         rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+| ?[^{SPACE}{letter}{number}]+"
         rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
     )
-    return re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"), re.compile(pretoken)
 
 
 Pairs = dict[tuple[int, int], int]
@@ -233,9 +228,10 @@ class Codec:
         number = np.repeat(np.arange(len(words)), lengths)
         key = (number << POSITION) | (np.arange(lengths.sum()) - starts)
         self.db.register("symbols", pa.table({"key": key, "id": self.single[np.frombuffer(b"".join(words), np.uint8)]}))
-        ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
+        tokens = self.db.sql(query).fetchnumpy()
         self.db.unregister("symbols")
-        flat, ends = ids.values.to_numpy().astype(np.int32).tobytes(), (4 * ids.offsets.to_numpy()).tolist()
+        flat = np.asarray(tokens["id"], np.int32).tobytes()
+        ends = (4 * np.searchsorted(tokens["word"], np.arange(len(words) + 1, dtype=np.int32))).tolist()
         return (flat[a:b] for a, b in pairwise(ends))
 
     def merge(self, words: list[str]) -> list[bytes]:
@@ -254,15 +250,11 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        stretch, pretoken = _patterns()
-        cut = [stretch.findall(x) for x in texts]
+        cut = [_pretoken().findall(x) for x in texts]
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        new = list({x for parts in cut for x in parts if x not in self.words})
-        inside = [pretoken.findall(x) for x in new]
-        words = list({w for parts in inside for w in parts})
-        ids = dict(zip(words, self.merge(words), strict=True))
-        self.words.update((x, b"".join([ids[w] for w in parts])) for x, parts in zip(new, inside, strict=True))
+        new = list({w for parts in cut for w in parts if w not in self.words})
+        self.words.update(zip(new, self.merge(new), strict=True))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, parts)), np.int32) for parts in cut]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
