@@ -11,7 +11,9 @@ from tests.oracle import assert_same, canon
 from trendlens.plans import batch_reports
 from trendlens.plans.feed_quality import keyed_snapshots, merge_batch, write_validated
 from trendlens.plans.videos import sample_videos
+from trendlens.sources.categories import category_names
 from trendlens.sources.landing_csv import read_feed_files_table
+from trendlens.sources.snapshots import type_snapshots
 from trendlens.sources.tables import read_category_docs, read_trend_snapshots
 
 DOCS = [name for name, _, _ in batch_reports.REPORTS]
@@ -151,3 +153,16 @@ def test_typed_feed_table_round_trip(spark, odd):
     stored = jobs.type_snapshots(spark, odd)
     assert stored.columns == TYPED_COLUMNS
     assert_same(stored.collect(), type_snapshots(read_trend_snapshots(spark, odd)).collect(), "typed feed table")
+
+
+def test_reports_from_a_csv_path_equal_those_of_the_table(spark, sf001, tmp_path):
+    raw, docs = read_trend_snapshots(spark, sf001), read_category_docs(spark, sf001)
+    raw.drop("ingested_at").write.csv(
+        f"{tmp_path}/feed", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    docs.coalesce(1).write.json(f"{tmp_path}/categories")
+    batch_reports.run_reports_from_csv(spark, f"{tmp_path}/feed", f"{tmp_path}/categories", f"{tmp_path}/from_csv")
+    batch_reports.write_documents(type_snapshots(raw), category_names(docs), f"{tmp_path}/from_table")
+    for name, _, _ in batch_reports.REPORTS:
+        written = [spark.read.text(f"{tmp_path}/{side}/{name}.json").collect() for side in ("from_csv", "from_table")]
+        assert written[0] == written[1], name

@@ -75,9 +75,17 @@ def test_group_limits_cut_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_feed_is_read_once_per_report(spark, sf001):
-    for job in (jobs.top_tags_per_period, jobs.top_channels_by_views, jobs.top_channels_by_trending_days):
-        assert _plan(job(spark, sf001)).count("FileScan parquet") == 1, job.__name__
+def test_lists_are_collected_for_winners_only_from_one_read_of_the_feed(spark, sf001):
+    for job, other_tables in (
+        (jobs.top_tags_per_period, 0), (jobs.top_channels_by_views, 0), (jobs.top_channels_by_trending_days, 0),
+        (jobs.weekly_top_category, 1), (jobs.period_top_category, 1),
+    ):
+        df = job(spark, sf001)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan parquet") == 1 + other_tables, job.__name__
+        below_ranking = plan[plan.rindex("row_number()"):]
+        assert "collect_list" not in below_ranking, job.__name__
 
 
 def test_scans_read_only_needed_columns(spark, sf001):

@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck_rows
 from trendlens import jobs
@@ -146,3 +147,34 @@ def test_compacted_state_logs_give_the_same_answer(spark, odd, staged, monkeypat
     out = _run_in_two_sittings(spark, staged, start)
     assert os.path.isdir(os.path.join(out, "state_compacted" if "latest" in start.__name__ else "peaks_compacted"))
     assert_same(read(spark, out).collect(), duck_rows(odd, sql), start.__name__)
+
+
+def test_a_row_read_after_its_day_was_written_changes_that_day(spark, tmp_path):
+    def land(name, *rows):
+        # Rows made up for the test: video, day, views and landing time.
+        cells = [(v, day, "c", views, landed) for v, day, views, landed in rows]
+        raw = spark.createDataFrame(cells, "video_id string, trending_date string, channel_title string, views string, landed string")
+        raw = raw.withColumn("ingested_at", F.to_timestamp("landed")).drop("landed")
+        raw.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing/{name}")
+        run_until_caught_up(fs.start_daily_channel_views(snapshot_stream(spark, f"{tmp_path}/landing/*"), f"{tmp_path}/out"))
+
+    def first_day():
+        rows = fs.read_daily_channel_views(spark, f"{tmp_path}/out").where("trending_date = '2018-06-01'").collect()
+        return [(r["videos"], r["total_views"]) for r in rows]
+
+    land("a", ("v1", "18.01.06", "10", "2018-06-01 08:00:00"), ("v1", "18.20.06", "90", "2018-06-20 08:00:00"))
+    assert first_day() == [(1, 10)]
+    land("b", ("v2", "18.01.06", "7", "2018-06-02 08:00:00"))
+    assert first_day() == [(2, 17)]
+
+
+@pytest.mark.parametrize("job", [
+    jobs.type_snapshots, jobs.stream_dedupe_snapshots, jobs.stream_first_trending_alerts, jobs.stream_video_latest_state,
+    jobs.stream_running_top_channels,
+])
+def test_an_empty_feed_gives_an_empty_table_of_the_same_columns(spark, sf001, tmp_path, job):
+    table = pq.read_table(f"{sf001}/trend_snapshots.parquet")
+    pq.write_table(table.slice(0, 0), tmp_path / "trend_snapshots.parquet")
+    empty = job(spark, str(tmp_path))
+    assert empty.count() == 0
+    assert empty.columns == job(spark, sf001).columns

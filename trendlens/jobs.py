@@ -152,8 +152,9 @@ def type_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trendlens.sources.snapshots import read_typed_feed, write_typed_feed
 
     out = new_work_dir(spark, "typed_feed")
-    write_typed_feed(typed_feed(spark, tables_dir), out)
-    return read_typed_feed(spark, out)
+    feed = typed_feed(spark, tables_dir)
+    write_typed_feed(feed, out)
+    return read_typed_feed(spark, out, feed.schema)
 
 
 def load_category_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trendlens.plans import reports
-from trendlens.sources.categories import category_names
-from trendlens.sources.landing_csv import ingest_feed_csv
+from trendlens.sources.categories import category_names, read_category_json
+from trendlens.sources.landing_csv import ingest_feed_csv, read_snapshots_csv
+from trendlens.sources.snapshots import type_snapshots
+from trendlens.sources.tables import read_if_written
 
 # Output document name, its top-level array, and how to build it from (feed, names).
 REPORTS = [
@@ -76,20 +77,25 @@ def run_reports(
     spark: SparkSession, files: DataFrame, category_docs: DataFrame, out_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Parse, type once, write the typed feed and the six documents; return entries per report."""
+    return _store_and_report(spark, ingest_feed_csv(files), category_docs, out_dir, mode)
+
+
+def run_reports_from_csv(
+    spark: SparkSession, csv_path: str, category_path: str, out_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """run_reports for headered CSV files of any size that share one header, and a category document's path."""
+    feed = type_snapshots(read_snapshots_csv(spark, csv_path))
+    return _store_and_report(spark, feed, read_category_json(spark, category_path), out_dir, mode)
+
+
+def _store_and_report(spark: SparkSession, typed: DataFrame, category_docs: DataFrame, out_dir: str, mode: str) -> DataFrame:
     feed_path = f"{out_dir}/typed_feed"
-    ingest_feed_csv(files).write.mode(mode).parquet(feed_path)
+    typed.write.mode(mode).parquet(feed_path)
     feed = spark.read.parquet(feed_path)
     schemas = write_documents(feed, category_names(category_docs), out_dir, mode)
     return document_entries(spark, out_dir, schemas)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def refresh_reports(spark: SparkSession, files: DataFrame, category_docs: DataFrame, state_dir: str) -> DataFrame:
     """One daily run: ingest unseen files once, then publish the six documents over the whole feed.
 
@@ -99,7 +105,7 @@ def refresh_reports(spark: SparkSession, files: DataFrame, category_docs: DataFr
         reports/v<n>/       the six documents built after batch n
         current/            one row naming the published report version
     """
-    ledger = _read_or_none(spark, f"{state_dir}/ledger")
+    ledger = read_if_written(spark, f"{state_dir}/ledger")
     if ledger is None:
         new_files, batch = files, 0
     else:
@@ -120,7 +126,7 @@ def refresh_reports(spark: SparkSession, files: DataFrame, category_docs: DataFr
         committed = ledger.select("batch").distinct()
         feed = spark.read.parquet(f"{state_dir}/feed").join(F.broadcast(committed), "batch", "left_semi").drop("batch")
         version = batch if has_new else batch - 1
-    current = _read_or_none(spark, f"{state_dir}/current")
+    current = read_if_written(spark, f"{state_dir}/current")
     published = current.first()["version"] if current is not None else None
     out_dir = f"{state_dir}/reports/v{version}"
     if published != version:

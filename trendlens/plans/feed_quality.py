@@ -149,12 +149,9 @@ def rows_to_append(landed: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def merge_batch(spark, table_path: str, batch: DataFrame) -> DataFrame:
     """Append a landed batch to the landed-rows table at `table_path`; return the keyed table."""
-    from pyspark.sql.utils import AnalysisException
+    from trendlens.sources.tables import read_if_written
 
-    try:
-        landed = spark.read.parquet(table_path)
-    except AnalysisException:
-        landed = None
+    landed = read_if_written(spark, table_path)
     rows_to_append(landed, batch).write.mode("append").parquet(table_path)
     return keyed_snapshots(spark.read.parquet(table_path))
 

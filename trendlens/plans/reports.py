@@ -12,14 +12,13 @@
 6. Top videos by like ratio: per known category, the 10 videos with the
    best likes-to-dislikes ratio above 100,000 views.
 
-Design: each report reads the feed once. Counts, sums and id lists are
-built in the same map-side-combined aggregation, and rankings cut per
-group before the final shuffle. An id list only grows large for a group
-with many members, which is what a top-k keeps anyway; re-reading the
-feed to build lists for the winners alone would cost a second full scan.
-The top-video reports are the exception by design: a first pass reads
-only the video_id column to pick the k videos, and a second pass keeps
-just their rows through a broadcast of k keys.
+Design: a report first ranks its groups by counts and sums, which combine
+map-side, and then builds id lists for the winners alone. Both steps start
+from the same shuffled rows with the same columns, so Spark shares that
+shuffle and reads the feed once. Winners are a fixed number for each
+calendar bucket or for the whole report, few enough to broadcast. The
+top-video reports first read only the video_id column to pick the k
+videos, and then keep just their rows in the same way.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ from trendlens.operators.documents import (
 )
 from trendlens.operators.gains import counter_gain
 from trendlens.operators.ranking import first_row_per_key, top_k, top_n_per_group
-from trendlens.plans.common import latest_rows, neg, with_category_name
+from trendlens.plans.common import join_null_safe, latest_rows, neg, with_category_name
 
 TOP_VIDEOS = 10
 TOP_CHANNELS_BY_VIEWS = 20
@@ -164,14 +163,17 @@ def top_category_per_bucket(
 ) -> DataFrame:
     """The category with the most in-bucket view gain, one row per bucket, with its video ids."""
     gains = _bucket_gains(feed, bucket, min_rows)
-    totals = gains.groupBy("bucket_start", "bucket_end", "category_id").agg(
+    winners = top_n_per_group(_category_totals(gains), ["bucket_start"], _category_order(), 1)
+    keys = ["bucket_start", "category_id"]
+    listed = join_null_safe(gains, F.broadcast(winners.select(keys)), keys).groupBy(
+        "bucket_start", "bucket_end", "category_id"
+    )
+    totals = listed.agg(
         F.count(F.lit(1)).alias("number_of_videos"),
         F.sum("gain").alias("total_views"),
-        F.collect_list("video_id").alias("video_ids"),
+        F.sort_array(F.collect_list("video_id")).alias("video_ids"),
     )
-    winners = top_n_per_group(totals, ["bucket_start"], _category_order(), 1).drop("rank")
-    # Only the winners' lists are sorted.
-    return with_category_name(winners.withColumn("video_ids", F.sort_array("video_ids")), names)
+    return with_category_name(totals, names)
 
 
 def weekly_top_category(feed: DataFrame, names: DataFrame) -> DataFrame:
@@ -238,13 +240,12 @@ def _tag_rows(feed: DataFrame) -> DataFrame:
 
 
 def _top_tags(pieces: DataFrame, k: int) -> DataFrame:
-    counts = pieces.groupBy("period_start", "tag").agg(
-        F.count(F.lit(1)).alias("number_of_videos"), F.collect_list("video_id").alias("video_ids")
-    )
+    counts = pieces.groupBy("period_start", "tag").agg(F.count(F.lit(1)).alias("number_of_videos"))
     top = top_n_per_group(
         counts, ["period_start"], [F.col("number_of_videos").desc(), F.col("tag").asc()], k
     )
-    return top.select(
+    listed = pieces.join(F.broadcast(top), ["period_start", "tag"]).groupBy("period_start", "tag", "rank", "number_of_videos")
+    return listed.agg(F.collect_list("video_id").alias("video_ids")).select(
         "period_start",
         F.date_add("period_start", 30).alias("period_end"),
         F.col("rank").cast("int").alias("rank"),
@@ -323,16 +324,17 @@ def channel_video_peaks(feed: DataFrame) -> DataFrame:
 
 def top_channels_by_views(feed: DataFrame, k: int = TOP_CHANNELS_BY_VIEWS) -> DataFrame:
     """The k channels with the largest sum of their videos' peak views."""
-    totals = channel_video_peaks(feed).groupBy("channel_title").agg(
-        F.sum("views").alias("total_views"),
+    peaks = channel_video_peaks(feed)
+    totals = peaks.groupBy("channel_title").agg(F.sum("views").alias("total_views"))
+    top = top_k(totals, [F.col("total_views").desc_nulls_last(), F.col("channel_title").asc_nulls_last()], k)
+    listed = join_null_safe(peaks, F.broadcast(top), ["channel_title"]).groupBy("channel_title", "rank", "total_views").agg(
         F.min("trending_date").alias("start_date"),
         F.max("trending_date").alias("end_date"),
         keyed_struct_list([F.col("video_id")], [F.col("video_id"), F.col("views")], ["video_id", "views"]).alias(
             "videos_views"
         ),
     )
-    top = top_k(totals, [F.col("total_views").desc_nulls_last(), F.col("channel_title").asc_nulls_last()], k)
-    return top.select(
+    return listed.select(
         F.col("rank").cast("int").alias("rank"),
         F.col("channel_title").alias("channel_name"),
         "start_date",
@@ -376,11 +378,10 @@ def credited_video_days(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min(_latest_title_key()).alias("best")
     )
     w = Window.partitionBy("video_id")
-    return cv.select(
-        "channel_title",
-        "video_id",
-        F.sum("n").over(w).alias("trending_days"),
-        F.min("best").over(w)["title"].alias("video_title"),
+    credited = cv.select("channel_title", "video_id", F.sum("n").over(w).alias("trending_days"), F.min("best").over(w).alias("best"))
+    # True for every row. It keeps the titles in the shuffle of a use that only counts, which can then share it with others.
+    return credited.where(F.col("best").isNotNull()).select(
+        "channel_title", "video_id", "trending_days", F.col("best.title").alias("video_title")
     )
 
 
@@ -398,13 +399,15 @@ def _days_list(n_col: str = "trending_days"):
 
 def top_channels_by_trending_days(feed: DataFrame, k: int = TOP_CHANNELS_BY_DAYS) -> DataFrame:
     """The k channels whose distinct videos add up to the most trending days."""
-    totals = credited_video_days(feed).groupBy("channel_title").agg(
-        F.sum("trending_days").alias("total_trending_days"), _days_list().alias("videos_days")
-    )
+    credited = credited_video_days(feed)
+    totals = credited.groupBy("channel_title").agg(F.sum("trending_days").alias("total_trending_days"))
     top = top_k(
         totals, [F.col("total_trending_days").desc(), F.col("channel_title").asc_nulls_last()], k
     )
-    return top.select(
+    listed = join_null_safe(credited, F.broadcast(top), ["channel_title"]).groupBy(
+        "channel_title", "rank", "total_trending_days"
+    )
+    return listed.agg(_days_list().alias("videos_days")).select(
         F.col("rank").cast("int").alias("rank"),
         F.col("channel_title").alias("channel_name"),
         "total_trending_days",

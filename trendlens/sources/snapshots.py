@@ -76,7 +76,7 @@ def write_typed_feed(feed: DataFrame, path: str, mode: str = "errorifexists") ->
     feed.write.mode(mode).partitionBy("trending_date").parquet(path)
 
 
-def read_typed_feed(spark, path: str) -> DataFrame:
-    """The stored typed feed, columns in their usual order."""
-    df = spark.read.parquet(path)
+def read_typed_feed(spark, path: str, schema=None) -> DataFrame:
+    """The stored typed feed, columns in their usual order. A feed stored without rows needs its schema."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select([c for c in TYPED_COLUMNS if c in df.columns])

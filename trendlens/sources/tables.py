@@ -8,6 +8,20 @@ the scan of whatever the analysis touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+#: Conditions under which a path holds no table yet: it is missing, or no file in it has rows or a schema.
+NO_TABLE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing was written there. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE_YET:
+            return None
+        raise
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -12,7 +12,7 @@ Two kinds of state are used:
 * Tables in the output folder, for windows that close on the stream's
   ingestion clock (daily channel views, weekly category gain). Each
   micro-batch writes its partial aggregates under its own batch id, so a
-  replayed batch overwrites rather than duplicates, and a window is
-  emitted once, when the largest ingestion time seen has passed its
-  allowance.
+  replayed batch overwrites rather than duplicates. A window is written
+  when the largest ingestion time seen has passed its allowance, and again
+  if rows that landed in time are read later.
 """

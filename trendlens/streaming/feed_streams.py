@@ -19,6 +19,8 @@ from trendlens.plans.common import join_null_safe, with_category_name
 from trendlens.plans.reports import top_channels_by_views
 from trendlens.sources.landing_csv import ingest_feed_csv
 from trendlens.sources.snapshots import type_snapshots
+from trendlens.sources.tables import read_if_written
+from trendlens.streaming.sources import SNAPSHOT_DDL
 from trendlens.streaming.tables import current_state, descending_text_key, read_table, write_batch
 
 LATENESS_DAYS = 4  # a day's rows count if they land before the day plus 4 days, 00:00 UTC
@@ -63,7 +65,7 @@ def start_dedupe_snapshots(rows: DataFrame, out: str):
 
 
 def read_deduped(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/rows")
+    return spark.read.schema(SNAPSHOT_DDL).parquet(f"{out}/rows")
 
 
 # ---------------------------------------------------------------- late rows
@@ -131,7 +133,12 @@ def start_first_trending_alerts(rows: DataFrame, out: str):
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return read_table(spark, f"{out}/alerts").drop("batch_id")
+    alerts = read_table(spark, f"{out}/alerts")
+    if alerts is not None:
+        return alerts.drop("batch_id")
+    return spark.createDataFrame(
+        [], "video_id string, first_ingested_at timestamp, trending_date date, title string, channel_title string"
+    )
 
 
 # ---------------------------------------------------------------- latest state per video
@@ -171,7 +178,12 @@ def start_video_latest_state(rows: DataFrame, out: str):
 
 
 def read_video_latest_state(spark: SparkSession, out: str) -> DataFrame:
-    return current_state(spark, f"{out}/state", ["video_id"]).select(
+    state = current_state(spark, f"{out}/state", ["video_id"])
+    if state is None:
+        return spark.createDataFrame(
+            [], "video_id string, trending_date date, title string, channel_title string, category_id string, "
+                "views long, likes long, dislikes long, ingested_at timestamp, snapshots long")
+    return state.select(
         "video_id", "b.trending_date", "b.title", "b.channel_title", "b.category_id", "b.views", "b.likes",
         "b.dislikes", "b.ingested_at", "snapshots",
     )
@@ -213,7 +225,12 @@ def start_running_top_channels(rows: DataFrame, out: str, k: int = 20):
 
 
 def read_running_top_channels(spark: SparkSession, out: str) -> DataFrame:
-    version = spark.read.parquet(f"{out}/current").first()["version"]
+    current = read_if_written(spark, f"{out}/current")
+    if current is None:
+        return spark.createDataFrame(
+            [], "rank int, channel_name string, start_date date, end_date date, total_views long, "
+                "videos_views array<struct<video_id: string, views: long>>")
+    version = current.first()["version"]
     return spark.read.parquet(f"{out}/published/v={version}")
 
 
@@ -226,12 +243,17 @@ def _clock(spark: SparkSession, out: str) -> object:
 
 
 def _emit_closed(spark, out: str, windows: DataFrame, build, until) -> None:
-    """Write each window (column window_start) closed by `until` and not yet emitted."""
+    """Write each window closed by `until` that is new or got rows since it was last written.
+
+    windows holds window_start and upto, the last batch with rows of that window.
+    """
     emitted = read_table(spark, f"{out}/emitted")
     todo = windows if until is None else windows.where(until)
     if emitted is not None:
-        todo = todo.join(emitted.select("window_start"), "window_start", "left_anti")
-    starts = [r[0] for r in todo.select("window_start").distinct().collect()]
+        done = emitted.groupBy("window_start").agg(F.max("upto").alias("done"))
+        todo = todo.join(done, "window_start", "left").where(F.col("done").isNull() | (F.col("done") < F.col("upto")))
+    written = [(r["window_start"], r["upto"]) for r in todo.collect()]
+    starts = [start for start, _ in written]
     if not starts:
         return
     # Dynamic overwrite replaces only the emitted windows, so emitting one twice is harmless.
@@ -244,7 +266,7 @@ def _emit_closed(spark, out: str, windows: DataFrame, build, until) -> None:
         .partitionBy("window_start")
         .parquet(f"{out}/result")
     )
-    spark.createDataFrame([(s,) for s in starts], "window_start date").write.mode("append").parquet(f"{out}/emitted")
+    spark.createDataFrame(written, "window_start date, upto long").write.mode("append").parquet(f"{out}/emitted")
 
 
 def start_daily_channel_views(rows: DataFrame, out: str):
@@ -274,7 +296,7 @@ def close_daily_channel_views(spark: SparkSession, out: str, final: bool = False
         return
     partials = read_table(spark, f"{out}/partials")
     clock = _clock(spark, out)
-    days = touched.select("window_start").distinct()
+    days = touched.groupBy("window_start").agg(F.max("batch_id").alias("upto"))
     until = None if final else _day_start(F.date_add("window_start", LATENESS_DAYS)) <= F.lit(clock)
 
     def build(starts):
@@ -320,7 +342,7 @@ def close_weekly_category_gain(spark: SparkSession, names: DataFrame, out: str,
         return
     partials = read_table(spark, f"{out}/partials")
     clock = _clock(spark, out)
-    weeks = touched.select("window_start").distinct()
+    weeks = touched.groupBy("window_start").agg(F.max("batch_id").alias("upto"))
     until = None if final else _day_start(F.date_add("window_start", WEEK_CLOSE_DAYS)) <= F.lit(clock)
 
     def build(starts):

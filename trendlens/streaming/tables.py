@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trendlens.operators.ranking import first_row_per_key
+from trendlens.sources.tables import read_if_written
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
@@ -25,11 +25,8 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | No
 
 def read_table(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame | None:
     """All committed batches of a batch-partitioned table (optionally only earlier batches), or None."""
-    try:
-        df = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    if before_batch is not None:
+    df = read_if_written(spark, table)
+    if df is not None and before_batch is not None:
         df = df.where(F.col("batch_id") < before_batch)
     return df
 
