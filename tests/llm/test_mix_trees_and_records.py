@@ -68,6 +68,26 @@ def test_trees_tell_equal_and_edited_texts(spark):
     assert found[0].edit.paragraph == 0 and found[1].edit.paragraph == 151 and found[1].edit.section > 1
 
 
+def test_texts_without_marks_keep_what_is_unchanged(spark):
+    # Made-up texts: words, letters and Chinese characters without any mark, one character over and over, short Chinese phrases.
+    rng = random.Random(4)
+    texts = [
+        sentences(["plain", "words", "without", "any", "mark", "between", "them"], 1, 400, 1)[0],
+        "".join(rng.choice("abcdefghijklmnop") for _ in range(3000)),
+        "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000)),
+        "x" * 8000,
+        "".join(f"{chr(0x4E00 + k)}天气很好。" for k in range(30)),
+    ]
+    docs = spark.createDataFrame([(k, t, t[: len(t) * 3 // 4] + "y" * (len(t) // 4)) for k, t in enumerate(texts)], "k int, a string, b string")
+    docs = docs.unionByName(docs.selectExpr("k + 10 AS k", "a", "concat('An edit ', a) AS b").where("k < 13 or k = 14"))
+    trees = with_tree(with_tree(docs, "a", "tree_a"), "b", "tree_b")
+    found = trees.select("k", likeness("tree_a", "tree_b").alias("near"), first_edit("tree_a", "tree_b").alias("edit")).orderBy("k").collect()
+    near = {r.k: round(r.near, 2) for r in found}
+    # Likeness counts equal paragraphs once, and one character over and over has only two different ones.
+    assert near.pop(3) > 0 and min(near.values()) > 0.4, near
+    assert all(r.edit.paragraph > 1 for r in found if r.k < 10), found
+
+
 def test_canonical_urls(spark):
     same = ["http://www.Example.org:80/a/", "https://example.org/a#top", "example.org/a?utm_source=x"]
     rows = spark.createDataFrame([(x,) for x in [*same, "example.org/a?b=2&a=1", None, ""]], "url string")
