@@ -26,6 +26,15 @@ def test_held_out_languages(spark):
     assert found.where(~F.col("lang_score").between(0.3, 1) | F.col("lang_rejected")).count() == 0
 
 
+def test_unlearned_languages_and_random_letters_are_rejected(spark):
+    # Made-up texts: an invented language that the model has not seen, and random letters.
+    model = fit_languages(languages(spark, 60, 1))
+    other = sentences(["wzgorze", "przyszedl", "ktory", "chleb", "dziwny", "mysz"], 20, 12, 3)
+    junk = sentences(list("abcdefghijklmnopqrstuvwxyz"), 20, 80, 4)
+    found = identify_languages(documents(spark, other + [t.replace(" ", "") for t in junk]), model)
+    assert found.where(~F.col("lang_rejected")).count() == 0
+
+
 def test_odd_texts_have_a_language_or_none(spark):
     model = fit_languages(languages(spark, 60, 1).unionByName(documents(spark, [None, ""], lang="north")))
     for r in identify_languages(documents(spark, ODD_TEXTS), model).collect():

@@ -5,8 +5,10 @@ word ends included) in a fixed number of hashed features, weighted by
 inverse document frequency and scaled to length one. Each language has
 several centroids, clustered from its labelled texts, since one language
 covers prose, lists and headlines alike. A text gets the language of the
-centroid with the largest cosine; a text further than `max_distance` from
-every centroid is rejected.
+centroid with the largest cosine; a text further from it than nearly all
+labelled texts of the language with about as many different n-grams is
+rejected. Short texts lie further away than long ones, so one distance
+for all would keep unknown languages or reject short texts.
 
 Document frequencies are counted over all labelled texts. The centroids
 are clustered on a sample of at most about `sample_rows` texts a language.
@@ -30,6 +32,15 @@ FEATURES = 8192
 #: Vectors held at once, as a dense block.
 BLOCK = 256
 UNKNOWN = "und"
+#: Labelled texts are measured whole and cut to these numbers of characters.
+CUTS = (10, 30, 100, 300, 1000)
+#: Share of the labelled texts that may lie further away than the limit, before the margin.
+FAR = 0.002
+#: The least cosine is so much of the one at that quantile: texts on other subjects lie further away than the
+#: labelled ones.
+MARGIN = 0.6
+#: Numbers of different n-grams are told apart by their binary digits.
+LEVELS = FEATURES.bit_length() + 1
 
 
 @cache
@@ -67,17 +78,40 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(length > 0, length, 1)[:, None]
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Binary digits of the number of different n-grams of each row."""
+    return np.frexp((counts > 0).sum(axis=1))[1]
+
+
+def _least_cosines(texts: list[str], idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each level the least cosine with the centroids that a text of their language is expected to have."""
+    levels, cosines = [], []
+    for cut in (*CUTS, None):
+        parts = [t[:cut] for t in texts if cut is None or len(t) > cut]
+        for start in range(0, len(parts), BLOCK):
+            counts = ngram_counts(parts[start : start + BLOCK])
+            levels.append(_levels(counts))
+            cosines.append((_unit(counts * idf) @ centroids.T).max(axis=1))
+    level, cosine = np.concatenate(levels), np.concatenate(cosines)
+    least = np.zeros(LEVELS, np.float32)
+    for k in range(1, LEVELS):
+        # A level that no text has takes the limit of the one below.
+        least[k] = MARGIN * np.quantile(cosine[level == k], FAR) if (level == k).any() else least[k - 1]
+    return least
+
+
 @dataclass
 class LanguageModel:
-    """Centroids (one row each), the language of each, and the weight of each feature."""
+    """Centroids (one row each), the language and the least cosines of each, and the weight of each feature."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    least: np.ndarray
 
-    def nearest(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and cosine (0 to 1) of the nearest centroid; `und` and 0 for texts without letters."""
-        names, cosines = [], []
+    def nearest(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and cosine (0 to 1) of the nearest centroid, and the least cosine for it; `und`, 0 and 0 for texts without letters."""
+        names, cosines, least = [], [], []
         for start in range(0, len(texts), BLOCK):
             counts = ngram_counts(texts[start : start + BLOCK])
             lettered = counts.any(axis=1)
@@ -86,10 +120,12 @@ class LanguageModel:
                 best = similar.argmax(axis=1)
                 names += [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)]
                 cosines.append(np.where(lettered, similar.max(axis=1), 0))
+                least.append(np.where(lettered, self.least[best, _levels(counts)], 0))
             else:
                 names += [UNKNOWN] * len(counts)
                 cosines.append(np.zeros(len(counts)))
-        return names, np.clip(np.concatenate([*cosines, []]), 0, 1).astype(float)
+                least.append(np.zeros(len(counts)))
+        return names, np.clip(np.concatenate([*cosines, []]), 0, 1).astype(float), np.concatenate([*least, []]).astype(float)
 
 
 def _cluster(vectors: np.ndarray, clusters: int, rounds: int, seed: int) -> np.ndarray:
@@ -147,7 +183,7 @@ def fit_languages(
     idf = (np.log((1 + total) / (1 + held)) + 1).astype(np.float32)
     sizes = rows.groupBy("lang").count().collect()  # one row a language
     if not sizes:
-        return LanguageModel(idf, np.zeros((0, FEATURES), np.float32), [])
+        return LanguageModel(idf, np.zeros((0, FEATURES), np.float32), [], np.zeros((0, LEVELS), np.float32))
     share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], sample_rows / r["count"])))
     part = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
     sample = rows.where(part < share[F.col("lang")])
@@ -157,32 +193,40 @@ def fit_languages(
         vectors = np.concatenate([ngram_counts(texts[i : i + BLOCK]) for i in range(0, len(texts), BLOCK)])
         vectors = _unit(vectors[vectors.any(axis=1)] * idf)
         found = _cluster(vectors, clusters, rounds, seed) if len(vectors) else vectors
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found)})
-
-    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>")
-    learned = sorted(((r.lang, list(r.centroid)) for r in found.collect()))  # clusters rows a language
-    return LanguageModel(idf, np.array([c for _, c in learned], np.float32).reshape(-1, FEATURES), [n for n, _ in learned])
+        least = [_least_cosines(texts, idf, found)] * len(found) if len(found) else []
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found), "least": least})
+
+    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, least array<float>")
+    learned = sorted((r.lang, list(r.centroid), list(r.least)) for r in found.collect())  # clusters rows a language
+    return LanguageModel(
+        idf,
+        np.array([c for _, c, _ in learned], np.float32).reshape(-1, FEATURES),
+        [n for n, _, _ in learned],
+        np.array([x for _, _, x in learned], np.float32).reshape(-1, LEVELS),
+    )
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text", max_distance: float = 0.97
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", max_distance: float | None = None
 ) -> DataFrame:
     """docs with lang_pred, lang_score and lang_rejected added; columns of these names are replaced.
 
     lang_pred is `und` with score 0 for a null text or one without
-    letters. Such texts, and those whose cosine distance to the nearest
-    centroid is over max_distance, are rejected.
+    letters. Such texts are rejected, and those further from the nearest
+    centroid than the labelled texts of its language, or than the cosine
+    distance max_distance if one is given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, least double")
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            names, scores = shared.value.nearest(texts.tolist())
-            yield pd.DataFrame({"lang": names, "score": scores})
+            names, scores, least = shared.value.nearest(texts.tolist())
+            yield pd.DataFrame({"lang": names, "score": scores, "least": least})
 
     name = free_name(docs, "found")
     found = docs.withColumn(name, nearest(F.col(text_col)))
     lang, score = F.col(name)["lang"], F.col(name)["score"]
-    rejected = (lang == UNKNOWN) | (1 - score > max_distance)
+    least = F.col(name)["least"] if max_distance is None else F.lit(1 - max_distance)
+    rejected = (lang == UNKNOWN) | (score < least)
     return found.withColumns({"lang_pred": lang, "lang_score": score, "lang_rejected": rejected}).drop(name)
