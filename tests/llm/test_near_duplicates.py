@@ -110,3 +110,9 @@ def test_vectors_on_a_line_are_pruned_and_exact(spark):
 def test_no_comparable_vectors(spark):
     assert [r.n_links for r in link_vectors(vectors(spark, [None, [0.0]])).collect()] == [0, 0]
     assert link_vectors(vectors(spark, [None]).limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(k, [1.0, float(k), 0.0]) for k in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, 4.1]), (13, [-1.0, 0.0])]
+    found = {r.id: (r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert [found[k] for k in range(10, 14)] == [(2, 10), (2, 10), (2, 10), (0, 13)]

@@ -21,6 +21,7 @@ Exact copies are joined once, as one vector with a count.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -143,31 +144,8 @@ def _comparable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def link_vectors(
-    vectors: DataFrame,
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-    least: float = 0.95,
-    sample_rows: int = 2048,
-    part_rows: int = 8192,
-) -> DataFrame:
-    """(id, n_links, component_id) for every row of vectors.
-
-    n_links counts the other rows whose cosine with this one is at least
-    `least`, copies included; component_id is the smallest id reachable by
-    links, the row's own included. Vectors that are null, zero, hold null or
-    non-finite components, or differ in length from most, link with
-    nothing, like rows without an id. Rows that share an id are one node.
-    """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    good = rows.where(F.col("id").isNotNull() & _comparable(F.col("vector")))
-    length = good.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if length is None:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    usual = _comparable(F.col("vector")) & (F.size("vector") == length["length"]) & F.col("id").isNotNull()
-    points = written(
-        rows.where(usual).groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "points"
-    )
+def _links_among(points: DataFrame, least: float, sample_rows: int, part_rows: int) -> DataFrame:
+    """(id, links, to) of different vectors of one length: counts of linked rows, and a forest of the links."""
     total = points.count()
     sample = points.select("vector", F.xxhash64("vector").alias("h"))
     sample = sample.where(F.pmod("h", F.lit(1_000_000)) < 1_000_000 * sample_rows / total).limit(2 * sample_rows).toPandas()
@@ -226,7 +204,37 @@ def link_vectors(
         found = counts > 0
         return pd.DataFrame({"id": ids[found], "links": counts[found], "to": ids[labels[found]]})
 
-    links = written(spread.groupBy("low", "high").applyInPandas(compare, "id long, links long, to long"), "links")
+    return written(spread.groupBy("low", "high").applyInPandas(compare, "id long, links long, to long"), "links")
+
+
+def link_vectors(
+    vectors: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    least: float = 0.95,
+    sample_rows: int = 2048,
+    part_rows: int = 8192,
+) -> DataFrame:
+    """(id, n_links, component_id) for every row of vectors.
+
+    n_links counts the other rows whose cosine with this one is at least
+    `least`, copies included; component_id is the smallest id reachable by
+    links, the row's own included. Vectors link only with those of their own
+    length. Vectors that are null, zero, or hold null or non-finite components
+    link with nothing, like rows without an id. Rows that share an id are one
+    node.
+    """
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    comparable = _comparable(F.col("vector")) & F.col("id").isNotNull()
+    points = written(
+        rows.where(comparable).groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "points"
+    )
+    # Vectors of different lengths can't be linked; those of each length have a tree of their own.
+    lengths = sorted(r[0] for r in points.select(F.size("vector")).distinct().collect())
+    if not lengths:
+        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    found = [_links_among(points.where(F.size("vector") == k), least, sample_rows, part_rows) for k in lengths]
+    links = reduce(DataFrame.unionByName, found)
     joined = linked_components(links.select(F.col("id").alias("src"), F.col("to").alias("dst")))
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
     summary = written(
@@ -240,8 +248,8 @@ def link_vectors(
         ),
         "vector-links",
     )
-    alone = rows.where(~usual).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return rows.where(usual).join(summary, F.col("vector") == F.col("of")).select("id", "n_links", "component_id").unionByName(alone)
+    alone = rows.where(~comparable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    return rows.where(comparable).join(summary, F.col("vector") == F.col("of")).select("id", "n_links", "component_id").unionByName(alone)
 
 
 def _measure(node: Node) -> float:
