@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from trendlens.llm.byte_bpe import encode_texts, read_ranks
 from trendlens.llm.cover_tree import link_vectors
 from trendlens.llm.language_id import fit_languages, identify_languages
+from trendlens.llm.secret_scan import find_secrets
 from trendlens.llm.simhash import near_duplicate_groups
 from trendlens.llm.source_mix import mix_sources
+from trendlens.llm.token_alignment import Vocabularies, align_tokens, count_links
 from trendlens.llm.toxicity import SeverityModel, fit_severity, grade_severity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,3 +86,31 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     return mixed.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken")
     )
+
+
+def aligned_documents(spark: SparkSession, tables: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual the pairs of ids are that meet."""
+    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    known = Vocabularies.read(os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_FILE))
+    aligned = align_tokens(_documents(spark, tables).select("doc_id", "text"), known)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), known)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Spans of the secrets in every document, with counts and a digest of those of the kinds without a checksum."""
+    found = find_secrets(_documents(spark, tables).select("doc_id", "text"))
+
+    def of(*kinds: str) -> F.Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def joined(spans: F.Column | str) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        joined("secrets").alias("spans"),
+    )
