@@ -104,8 +104,9 @@ def test_revisits_equal_a_search_backwards(spark):
         at = start + timedelta(hours=rng.randrange(24 * 9))
         rows.append((k, url, at, kind, rng.choice([200, 200, 500]) if kind == "response" else 304, headers))
     schema = "record_id long, url string, captured_at timestamp, kind string, status int, headers map<string,string>"
-    found = {r.record_id: r for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
-    assert len(found) == sum(r[3] == "revisit" for r in rows)
+    resolved = resolve_revisits(spark.createDataFrame(rows + rows[::3], schema)).collect()  # repeated records change nothing
+    found = {r.record_id: r for r in resolved}
+    assert len(resolved) == len(found) == sum(r[3] == "revisit" for r in rows)
     for k, url, at, _kind, _status, headers in (r for r in rows if r[3] == "revisit"):
         before = [r for r in rows if url and r[1] == url and r[3] == "response" and r[4] == 200 and r[2] < at]
         best = max(before, key=lambda r: (r[2], r[0]), default=None)

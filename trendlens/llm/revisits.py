@@ -5,9 +5,9 @@ body. Each revisit is joined with the latest earlier full response of the
 same canonical URL; its validators are checked against that response's,
 and the headers a not-modified answer may update are merged into it.
 
-The as-of join works in two steps, inside periods of one day and from one
-day's last response to the next days', so that a URL captured very often
-spreads over its days.
+The as-of join works in two steps, inside single hours and from one hour's
+last response to the later hours, so that a URL captured very often spreads
+over its hours.
 """
 
 from __future__ import annotations
@@ -68,21 +68,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     the revisit's own for `changed` and `missing`. A full response has
     status 200. Only a strictly earlier one counts; of several at the same
     time the largest record id. Revisits without URL or time are `missing`.
+    Records that share an id, null included, count as one: the earliest
+    captured, then the one with the smallest URL.
     """
     rows = records.select(
         "record_id", canonical_url("url").alias("url_key"), "captured_at", F.unix_micros("captured_at").alias("at"),
-        F.to_date("captured_at").alias("day"), (F.col("kind") == "revisit").alias("revisit"),
+        F.date_trunc("hour", "captured_at").alias("hour"), (F.col("kind") == "revisit").alias("revisit"),
         ((F.col("kind") == "response") & (F.col("status") == 200)).alias("full"), _lower_names("headers").alias("headers"),
     )
-    rows = written(rows.where(F.col("revisit") | F.col("full")), "captures")
+    first = F.min_by(F.struct(*(c for c in rows.columns if c != "record_id")), F.struct("at", "url_key", "revisit")).alias("first")
+    rows = rows.where(F.col("revisit") | F.col("full")).groupBy("record_id").agg(first).select("record_id", "first.*")
+    rows = written(rows, "captures")
     response = F.when(F.col("full"), F.struct("at", "record_id"))
     placed = rows.where(F.col("url_key").isNotNull() & F.col("at").isNotNull())
-    earlier = Window.partitionBy("url_key", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    same_day = placed.select("url_key", "day", "record_id", "revisit", F.max(response).over(earlier).alias("found")).where("revisit")
-    days = placed.groupBy("url_key", "day").agg(F.max(response).alias("last"))
-    before = Window.partitionBy("url_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("url_key", "day", F.max("last").over(before).alias("carried"))
-    match = same_day.join(carried, ["url_key", "day"]).select(
+    earlier = Window.partitionBy("url_key", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    same_day = placed.select("url_key", "hour", "record_id", "revisit", F.max(response).over(earlier).alias("found")).where("revisit")
+    hours = placed.groupBy("url_key", "hour").agg(F.max(response).alias("last"))
+    before = Window.partitionBy("url_key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("url_key", "hour", F.max("last").over(before).alias("carried"))
+    match = same_day.join(carried, ["url_key", "hour"]).select(
         "record_id", F.coalesce("found", "carried")["record_id"].alias("refers_to")
     )
     stored = rows.where("full").select(F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"))
