@@ -80,3 +80,25 @@ def test_thresholds_recover_ordered_grades():
     score = x @ [2.0, 1.0, 0.0] + rng.logistic(size=4000)
     weights, thresholds = fit_thresholds(x, np.digitize(score, [0.5, 2.0, 3.5]), penalty=0)
     assert np.allclose(weights, [2, 1, 0], atol=0.25) and np.allclose(thresholds, [0.5, 2, 3.5], atol=0.25)
+
+
+def test_a_language_of_copies_is_learned(spark):
+    copies = documents(spark, ["strand fjell kveld vann"] * 3000, lang="north")
+    model = fit_languages(copies.unionByName(documents(spark, sentences(SOUTH, 300, 12, 2), lang="south")), sample_rows=100)
+    assert set(model.languages) == {"north", "south"}
+    found = identify_languages(documents(spark, ["vann strand fjell", "luna bella vita"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["north", "south"]
+
+
+def test_real_sentences_are_known_and_random_letters_are_not(spark, sf001):
+    sentences_of = {
+        "en": "The weather was fine this morning, so we decided to walk along the river before breakfast.",
+        "de": "Die Stadtbibliothek verleiht Bücher, Filme und Musik an alle, die in der Stadt wohnen.",
+        "fr": "Il faisait beau ce matin, alors nous avons décidé de marcher le long de la rivière avant le petit déjeuner.",
+        "es": "La biblioteca pública presta libros, películas y música a todos los que viven en la ciudad.",
+    }
+    model = fit_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
+    junk = [t.replace(" ", "") for t in sentences(list("abcdefghijklmnopqrstuvwxyz"), 10, 200, 4)]
+    rows = identify_languages(documents(spark, [*sentences_of.values(), *junk]), model).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.lang_rejected) for r in rows[:4]] == [(lang, False) for lang in sentences_of]
+    assert all(r.lang_rejected for r in rows[4:])

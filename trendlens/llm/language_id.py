@@ -5,13 +5,15 @@ word ends included) in a fixed number of hashed features, weighted by
 inverse document frequency and scaled to length one. Each language has
 several centroids, clustered from its labelled texts, since one language
 covers prose, lists and headlines alike. A text gets the language of the
-centroid with the largest cosine; a text further from it than nearly all
-labelled texts of the language with about as many different n-grams is
+centroid with the largest cosine; a text much further from it than nearly
+all labelled texts of the language with about as many different n-grams is
 rejected. Short texts lie further away than long ones, so one distance
 for all would keep unknown languages or reject short texts.
 
 Document frequencies are counted over all labelled texts. The centroids
-are clustered on a sample of at most about `sample_rows` texts a language.
+are clustered on a sample of at most about `sample_rows` different texts a
+language; the distances come from texts of the sample that were kept out
+of the clustering.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.arrow_blocks import text_blocks
 from trendlens.llm.columns import free_name
 
 FEATURES = 8192
@@ -36,9 +40,11 @@ UNKNOWN = "und"
 CUTS = (10, 30, 100, 300, 1000)
 #: Share of the labelled texts that may lie further away than the limit, before the margin.
 FAR = 0.002
-#: The least cosine is so much of the one at that quantile: texts on other subjects lie further away than the
+#: The least cosine is so much of the one at that quantile: texts on other subjects lie much further away than the
 #: labelled ones.
-MARGIN = 0.6
+MARGIN = 0.35
+#: One in so many texts of the sample is kept out of the clustering, to measure distances on.
+KEPT_OUT = 4
 #: Numbers of different n-grams are told apart by their binary digits.
 LEVELS = FEATURES.bit_length() + 1
 
@@ -134,7 +140,7 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int, seed: int) -> np.n
     centroids = vectors[rng.choice(len(vectors), min(clusters, len(vectors)), replace=False)]
     for _ in range(rounds):
         nearest = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(len(centroids))])
+        sums = (nearest == np.arange(len(centroids))[:, None]).astype(np.float32) @ vectors
         centroids = _unit(sums[np.einsum("ij,ij->i", sums, sums) > 0])
     return centroids
 
@@ -142,19 +148,19 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int, seed: int) -> np.n
 def document_frequencies(texts: DataFrame, text_col: str = "text") -> tuple[int, np.ndarray]:
     """Number of texts, and for each feature the number of texts that hold it."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
-            texts = batch["text"].tolist()
-            for start in range(0, len(texts), BLOCK):
-                held += (ngram_counts(texts[start : start + BLOCK]) > 0).sum(axis=0)
-            rows += len(texts)
+            rows += len(batch)
+            for start in range(0, len(batch), BLOCK):
+                held += (ngram_counts(batch.column(0)[start : start + BLOCK].to_pylist()) > 0).sum(axis=0)
         found = held.nonzero()[0]
-        yield pd.DataFrame({"feature": np.append(found, -1), "texts": np.append(held[found], rows)})
+        columns = np.append(found, -1), np.append(held[found], rows)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["feature", "texts"])
 
     summed = (
         texts.select(F.col(text_col).alias("text"))
-        .mapInPandas(count, "feature long, texts long")
+        .mapInArrow(count, "feature long, texts long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"))
     )
@@ -175,25 +181,31 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn centroids from rows with a text and a language; other rows are left out.
 
-    The sample is drawn by a hash of the text, about sample_rows texts a
-    language, so repeated fits agree.
+    The sample is drawn from the different texts of a language by their hash,
+    about sample_rows of them, so a language of few texts or of copies is
+    learned as well, and repeated fits agree.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     total, held = document_frequencies(rows)
     idf = (np.log((1 + total) / (1 + held)) + 1).astype(np.float32)
-    sizes = rows.groupBy("lang").count().collect()  # one row a language
+    hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), "text"))
+    sizes = hashed.select("lang", "hash").distinct().groupBy("lang").count().collect()  # one row a language
     if not sizes:
         return LanguageModel(idf, np.zeros((0, FEATURES), np.float32), [], np.zeros((0, LEVELS), np.float32))
     share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], sample_rows / r["count"])))
-    part = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(part < share[F.col("lang")])
+    part = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
+    sample = hashed.where(part < share[F.col("lang")]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        texts = group["text"].sort_values().tolist()
-        vectors = np.concatenate([ngram_counts(texts[i : i + BLOCK]) for i in range(0, len(texts), BLOCK)])
-        vectors = _unit(vectors[vectors.any(axis=1)] * idf)
+        texts = group.sort_values("hash")["text"].tolist()
+        kept_out = texts[::KEPT_OUT] if len(texts) >= KEPT_OUT else texts
+        clustered = [t for k, t in enumerate(texts) if k % KEPT_OUT] or texts
+        vectors = np.zeros((len(clustered), FEATURES), np.float32)
+        for start in range(0, len(clustered), BLOCK):
+            vectors[start : start + BLOCK] = _unit(ngram_counts(clustered[start : start + BLOCK]) * idf)
+        vectors = vectors[vectors.any(axis=1)]
         found = _cluster(vectors, clusters, rounds, seed) if len(vectors) else vectors
-        least = [_least_cosines(texts, idf, found)] * len(found) if len(found) else []
+        least = [_least_cosines(kept_out, idf, found)] * len(found) if len(found) else []
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found), "least": least})
 
     found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, least array<float>")
@@ -212,17 +224,18 @@ def identify_languages(
     """docs with lang_pred, lang_score and lang_rejected added; columns of these names are replaced.
 
     lang_pred is `und` with score 0 for a null text or one without
-    letters. Such texts are rejected, and those further from the nearest
+    letters; equally near centroids give the one whose language comes first
+    in the alphabet. Such texts are rejected, and those further from the nearest
     centroid than the labelled texts of its language, or than the cosine
     distance max_distance if one is given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, least double")
-    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            names, scores, least = shared.value.nearest(texts.tolist())
-            yield pd.DataFrame({"lang": names, "score": scores, "least": least})
+    @F.arrow_udf("lang string, score double, least double")
+    def nearest(texts: pa.Array) -> pa.Array:
+        found = [shared.value.nearest(texts[rows].to_pylist()) for rows in text_blocks(texts)]
+        columns = [np.concatenate([*(x[k] for x in found), np.zeros(0, kind)]) for k, kind in enumerate((object, float, float))]
+        return pa.StructArray.from_arrays([pa.array(columns[0], pa.string()), *map(pa.array, columns[1:])], ["lang", "score", "least"])
 
     name = free_name(docs, "found")
     found = docs.withColumn(name, nearest(F.col(text_col)))

@@ -16,11 +16,10 @@ however large it is. A fingerprint has a fixed number of others within
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,11 +68,10 @@ def fingerprint(text: str | None, width: int = 3) -> int:
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3) -> DataFrame:
     """(id, fingerprint) for every row; fingerprint is a long with the 64 bits. Null and empty texts get 0."""
 
-    @F.pandas_udf("long")
-    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            values = np.fromiter((fingerprint(x, width) for x in texts), np.uint64, len(texts))
-            yield pd.Series(values.view(np.int64))
+    @F.arrow_udf("long")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        values = np.fromiter((fingerprint(x.as_py(), width) for x in texts), np.uint64, len(texts))
+        return pa.array(values.view(np.int64))
 
     return docs.select(F.col(id_col).alias("id"), of_texts(F.col(text_col)).alias("fingerprint"))
 

@@ -16,11 +16,10 @@ The model is fitted on a sample of about `sample_rows` texts of each label.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,17 +56,19 @@ class SeverityModel:
 
 
 def telling_features(
-    sample: DataFrame, toxic_rows: int, clean_rows: int, share: float = 0.004, surplus: float = 8.0, most: int = 300
+    sample: DataFrame, toxic_rows: int, clean_rows: int, share: float = 0.004, surplus: float = 8.0
 ) -> list[str]:
-    """Features that a share of the toxic texts holds, `surplus` times as often as clean texts do, the strongest first.
+    """All features that a share of the toxic texts holds, `surplus` times as often as clean texts do, the strongest first.
 
-    sample has the columns grade and features.
+    sample has the columns grade and features. Each text holds few of the
+    features that so many texts share, so their number stays small however
+    many rows there are.
     """
     held = sample.select((F.col("grade") > 0).cast("int").alias("toxic"), F.explode("features").alias("feature"))
     counts = held.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     lift = (F.col("toxic") / toxic_rows) / ((F.col("clean") + 0.5) / clean_rows)
     strong = counts.where((F.col("toxic") >= max(3, share * toxic_rows)) & (lift >= surplus))
-    return [r.feature for r in strong.orderBy(lift.desc(), "feature").limit(most).collect()]
+    return [r.feature for r in strong.orderBy(lift.desc(), "feature").collect()]
 
 
 def fit_thresholds(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 1e-4):
@@ -174,11 +175,11 @@ def grade_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("severity double, chance double")
-    def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            above = np.stack([shared.value.above(x) for x in texts]) if len(texts) else np.zeros((0, 1))
-            yield pd.DataFrame({"severity": above.sum(axis=1), "chance": above[:, 0]})
+    @F.arrow_udf("severity double, chance double")
+    def grade(texts: pa.Array) -> pa.Array:
+        above = np.array([shared.value.above(x.as_py()) for x in texts]).reshape(len(texts), -1)
+        chance = above[:, 0] if len(texts) else np.zeros(0)
+        return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(chance)], ["severity", "chance"])
 
     name = free_name(docs, "graded")
     graded = docs.withColumn(name, grade(F.col(text_col)))
