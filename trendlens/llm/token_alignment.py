@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.arrow_blocks import text_blocks, with_mapped
 from trendlens.llm.columns import free_name
-from trendlens.llm.token_counts import SPLIT_PATTERN
+from trendlens.llm.byte_bpe import SPLIT_PATTERN
 from trendlens.session import written
 
 SAME_TYPE = "array<struct<id int, times int>>"
@@ -236,7 +236,7 @@ def count_links(aligned: DataFrame, known: Vocabularies) -> DataFrame:
     by_pair = (
         rows.select(row, F.explode("pair_links").alias("pair"))
         .select(row, "pair.*")
-        .join(counted, ["a", "b"])
+        .join(counted.hint("merge"), ["a", "b"])
         .groupBy(row)
         .agg(F.sum(F.col("times") * F.col("links")).alias("pair_sum"), F.sum(F.col("times") * F.col("best")).alias("pair_best"))
     )
