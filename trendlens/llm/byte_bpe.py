@@ -20,32 +20,35 @@ sent to the tasks; its size does not grow with the texts.
 from __future__ import annotations
 
 import base64
-import re
 import sys
-import unicodedata
 from collections.abc import Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-#: White space as Unicode defines it, as the inside of a regular expression's brackets and one by one.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SPACE_CHARACTERS = frozenset(x for x in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", x))
-#: Bytes of text that are encoded at once.
-BLOCK = 1 << 21
+from trendlens.llm.arrow_blocks import blocks, lists, text_blocks, with_mapped
+
+#: The split pattern: each match is a pre-token, and together they are the whole text.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRETOKEN = regex.compile(SPLIT_PATTERN)
+SPACE_CHARACTERS = frozenset(x for x in map(chr, range(0x3001)) if regex.match(r"\s", x))
+#: Bytes of text whose new pre-tokens are encoded in one query.
+BLOCK = 1 << 20
 #: Distinct pre-tokens whose ids a task remembers; then it starts afresh.
 REMEMBERED = 100_000
-MEMORY = "100MB"
+#: Megabytes that a query may take, and bytes more for each byte to be encoded. Nothing spills to the worker's own disk.
+MEMORY = 100
+MEMORY_PER_BYTE = 400
 
-#: Bits of a row's key that hold its position inside its pre-token; the bits above number the pre-token.
-POSITION = 24
+#: Bits of a row's key that hold its position inside its pre-token; the bits above number the pre-token. A text has
+#: less than 2^31 bytes, so both fit.
+POSITION = 32
 
 #: Bytes up to which a pre-token contracts one pair in each step.
 SHORT = 64
@@ -142,30 +145,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x)}
 
 
-@cache
-def _class(kind: str) -> str:
-    """The characters of a general category, as the inside of a regular expression's brackets."""
-    found, start = [], None
-    for code in range(sys.maxunicode + 2):
-        inside = code <= sys.maxunicode and unicodedata.category(chr(code))[0] == kind
-        if inside and start is None:
-            start = code
-        elif not inside and start is not None:
-            found.append(f"\\U{start:08x}-\\U{code - 1:08x}")
-            start = None
-    return "".join(found)
-
-
-@cache
-def _pretoken() -> re.Pattern:
-    """The split pattern: each match is a pre-token, and together they are the whole text."""
-    letter, number = _class("L"), _class("N")
-    return re.compile(
-        rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+| ?[^{SPACE}{letter}{number}]+"
-        rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-    )
-
-
 Pairs = dict[tuple[int, int], int]
 
 
@@ -196,10 +175,10 @@ class Codec:
         self.ranks = ranks
         self.words: dict[str, bytes] = {}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
-        self.merges = _merges(ranks)
-        left, right = np.array(list(self.merges), np.int64).reshape(-1, 2).T
-        self._table("merges", pair=(left << RIGHT) | right, merged=np.array([*self.merges.values()], np.int32))
+        self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        merges = _merges(ranks)
+        left, right = np.array(list(merges), np.int64).reshape(-1, 2).T
+        self._table("merges", pair=(left << RIGHT) | right, merged=np.array([*merges.values()], np.int32))
         self.knows_outer_ranks = False
         # Each byte as the character of the same number, so that pieces join as text whatever bytes they hold.
         self._table("vocabulary", id=np.array([*ranks.values()], np.int32), piece=[x.decode("latin-1") for x in ranks])
@@ -211,10 +190,11 @@ class Codec:
 
     def _add_outer_ranks(self) -> None:
         """Create the table that long pre-tokens need besides the merges."""
-        on_left, on_right = _outer_ranks(self.ranks, self.merges)
-        pairs = list(self.merges.keys() | on_left.keys() | on_right.keys())
+        merges = _merges(self.ranks)
+        on_left, on_right = _outer_ranks(self.ranks, merges)
+        pairs = list(merges.keys() | on_left.keys() | on_right.keys())
         left, right = np.array(pairs, np.int32).reshape(-1, 2).T
-        known = {"merged": self.merges, "on_left": on_left, "on_right": on_right}
+        known = {"merged": merges, "on_left": on_left, "on_right": on_right}
         columns = {name: pa.array([d.get(x) for x in pairs], pa.int32()) for name, d in known.items()}
         self._table("pairs", left_id=left, right_id=right, **columns)
         self.knows_outer_ranks = True
@@ -227,6 +207,7 @@ class Codec:
         starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
         number = np.repeat(np.arange(len(words)), lengths)
         key = (number << POSITION) | (np.arange(lengths.sum()) - starts)
+        self.db.execute(f"SET memory_limit = '{MEMORY + MEMORY_PER_BYTE * len(key) // 1_000_000}MB'")
         self.db.register("symbols", pa.table({"key": key, "id": self.single[np.frombuffer(b"".join(words), np.uint8)]}))
         tokens = self.db.sql(query).fetchnumpy()
         self.db.unregister("symbols")
@@ -250,7 +231,7 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        cut = [_pretoken().findall(x) for x in texts]
+        cut = [PRETOKEN.findall(x) for x in texts]
         if len(self.words) > REMEMBERED:
             self.words.clear()
         new = list({w for parts in cut for w in parts if w not in self.words})
@@ -286,52 +267,23 @@ def _codec(ranks: Broadcast) -> Codec:
     return _codecs[key]
 
 
-def _blocks(sizes: list[int], most: int) -> Iterator[slice]:
-    """Slices of neighbouring rows whose sizes add up to about `most`."""
-    start = total = 0
-    for k, size in enumerate(sizes):
-        if total and total + size > most:
-            yield slice(start, k)
-            start, total = k, 0
-        total += size
-    if start < len(sizes):
-        yield slice(start, len(sizes))
-
-
-def _lists(ids: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32))
-
-
-def _mapped(df: DataFrame, column: str, added: dict[str, str], step) -> DataFrame:
-    """df with columns added (name and type) by step(codec, rows), which gives blocks of their arrays."""
-    kept = [c for c in df.columns if c not in added]
-    schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), *(f"{c} {t}" for c, t in added.items())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, arrays in step(batch[column]):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *arrays], [*kept, *added])
-
-    return df.mapInArrow(run, schema)
-
-
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", decoded: bool = False) -> DataFrame:
     """docs with ids, the token ids of each text, added; a null text gives no ids.
 
     With decoded, the bytes that the ids stand for are added as well, in
-    the same pass. Columns of these names are replaced.
+    the same pass. Columns of these names are replaced. Repeated rows get the
+    same ids. A task's memory grows with its longest pre-token, by a few
+    hundred bytes for each byte over about a million.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def step(texts: pa.Array):
-        for rows in _blocks(pc.binary_length(texts).fill_null(0).to_pylist(), BLOCK):
+        for rows in text_blocks(texts, BLOCK):
             codec = _codec(shared)
             ids = codec.encode([x or "" for x in texts[rows].to_pylist()])
-            yield rows, [_lists(ids), *([pa.array(codec.decode(ids), pa.binary())] if decoded else [])]
+            yield rows, [lists(ids), *([pa.array(codec.decode(ids), pa.binary())] if decoded else [])]
 
-    return _mapped(docs, text_col, {"ids": "array<int>"} | ({"decoded": "binary"} if decoded else {}), step)
+    return with_mapped(docs, text_col, {"ids": "array<int>"} | ({"decoded": "binary"} if decoded else {}), step)
 
 
 def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
@@ -343,7 +295,7 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids")
 
     def step(lists: pa.Array):
         ids = [np.array([i for i in x or () if i is not None], np.int32) for x in lists.to_pylist()]
-        for rows in _blocks([len(x) for x in ids], BLOCK):
+        for rows in blocks([len(x) for x in ids], BLOCK):
             yield rows, [pa.array(_codec(shared).decode(ids[rows]), pa.binary())]
 
-    return _mapped(tokens, ids_col, {"decoded": "binary"}, step)
+    return with_mapped(tokens, ids_col, {"decoded": "binary"}, step)

@@ -23,10 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.byte_bpe import SPACE_CHARACTERS
+from trendlens.llm.byte_bpe import SPACE_CHARACTERS, SPLIT_PATTERN
 
 LEAF = 512
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TREE_TYPE = "struct<chars:array<int>,tokens:array<int>>"
 EDIT_TYPE = "array<struct<start int, stop int, replacement string>>"
 
