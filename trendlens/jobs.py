@@ -10,6 +10,7 @@ hands the DataFrames to the plan that does the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.plans import reports
 from trendlens.sources.categories import category_items_by_position as _items_by_position
@@ -24,6 +25,8 @@ from trendlens.plans import videos as _vid
 from trendlens.plans import approximate as _approx
 from trendlens.plans import graphs as _graphs
 from trendlens.plans import models as _models
+from trendlens.plans import removals as _removals
+from trendlens.plans import renames as _renames
 from trendlens.streaming import feed_streams as _streams
 from trendlens.streaming.sources import feed_files_stream, snapshot_stream
 from trendlens.streaming.tables import run_until_caught_up
@@ -264,8 +267,13 @@ def title_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def video_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned history of each video's title, channel, category and tags."""
-    return _vid.video_attribute_history(typed_feed(spark, tables_dir))
+    """Versions of each video's title, channel, category and tags, in a stored table that each landing is merged into."""
+    from trendlens.session import new_work_dir
+
+    table = new_work_dir(spark, "attribute_history")
+    for landed in _landings(read_trend_snapshots(spark, tables_dir)):
+        merged = _vid.merge_attribute_history(spark, table, _type(landed))
+    return merged
 
 
 def sample_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,14 +404,35 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _qual.late_arrival_report(typed_feed(spark, tables_dir))
 
 
+def _landings(raw: DataFrame) -> list[DataFrame]:
+    """The feed in two landings: all days but the last on which rows landed, and that day."""
+    last = raw.agg(F.max(F.date_trunc("day", "ingested_at"))).first()[0]
+    on_last = F.coalesce(F.date_trunc("day", "ingested_at") == F.lit(last), F.lit(False))
+    return [raw.where(~on_last), raw.where(on_last)]
+
+
 def merge_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the whole feed into a fresh keyed table, then merge it again (a rerun changes nothing)."""
+    """Merge the feed into a fresh keyed table, the last landing day after all earlier ones."""
+    from trendlens.session import new_work_dir
+
+    table = new_work_dir(spark, "keyed_snapshots")
+    for landed in _landings(read_trend_snapshots(spark, tables_dir)):
+        merged = _qual.merge_batch(spark, table, landed)
+    return merged
+
+
+def purge_removed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the feed, then erase removed videos from it and from its six reports; one row per erased video."""
     from trendlens.session import new_work_dir
 
-    table = new_work_dir(spark, "landed_rows")
-    raw = read_trend_snapshots(spark, tables_dir)
-    _qual.merge_batch(spark, table, raw)
-    return _qual.merge_batch(spark, table, raw)
+    path, raw = new_work_dir(spark, "stored_feed"), read_trend_snapshots(spark, tables_dir)
+    _removals.store_feed(spark, path, raw)
+    return _removals.purge_removed_videos(spark, path, raw.schema, read_category_docs(spark, tables_dir))
+
+
+def channel_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every channel title that a rename led to, the longest chain of renames that ends in it."""
+    return _renames.longest_rename_chains(_renames.channel_renames(typed_archive(spark, tables_dir)))
 
 
 # ---- approximate answers

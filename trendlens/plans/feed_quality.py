@@ -13,6 +13,7 @@ from trendlens.functions.typing import (
     utc_date,
 )
 from trendlens.operators.ranking import first_row_per_key
+from trendlens.sources.bucket_table import BucketTable
 from trendlens.sources.snapshots import COUNTER_COLUMNS, FLAG_COLUMNS, type_snapshots
 
 # Reason codes for rows that cannot be typed.
@@ -130,30 +131,51 @@ MERGED_COLUMNS = ["video_id", "trending_date", "title", "channel_title", "catego
                   "dislikes", "comment_count", "description", "ingested_at"]
 
 
-def rows_to_append(landed: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Distinct raw rows of `batch` not yet in the landed-rows table (all columns, nulls equal).
+MERGED_TYPE = (
+    "video_id string, trending_date date, title string, channel_title string, category_id string, tags string, views long, "
+    "likes long, dislikes long, comment_count long, description string, ingested_at timestamp, seen array<binary>"
+)
+
+
+def _best_first() -> F.Column:
+    """Struct whose minimum is the row to keep: latest landing, most views, then the smallest texts, nulls last."""
+    texts = ("title", "channel_title", "tags", "description", "category_id")
+    numbers = ("likes", "dislikes", "comment_count")
+    return F.struct(
+        (-F.unix_micros("ingested_at")).alias("landed"),
+        F.struct(F.col("views").isNull(), F.bitwise_not("views")).alias("most_views"),
+        *(F.struct(F.col(c).isNull(), F.col(c)).alias(f"by_{c}") for c in (*texts, *numbers)),
+        *MERGED_COLUMNS,
+    )
 
-    Only these are appended, so the landed table is never rewritten, and
-    merging a batch twice, or batches in another order, gives the same
-    landed set and therefore the same keyed table.
-    """
-    fresh = batch.distinct()
-    if landed is None:
-        return fresh
-    cond = None
-    for c in batch.columns:
-        term = fresh[c].eqNullSafe(landed[c])
-        cond = term if cond is None else cond & term
-    return fresh.join(landed, cond, "left_anti")
+
+def _row_digest(raw: DataFrame) -> F.Column:
+    """A digest that tells distinct raw rows apart, nulls from empty texts included."""
+    exact = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in raw.dtypes]
+    return F.unhex(F.md5(F.to_json(F.struct(*exact)).cast("binary")))
+
+
+def _one_per_day(rows: DataFrame) -> DataFrame:
+    """One row per video and day out of rows with the raw rows seen; the order and the repeats of rows make no difference."""
+    chosen = rows.groupBy("video_id", "trending_date").agg(
+        F.min(_best_first()).alias("best"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen")
+    )
+    return chosen.select(*(F.col("best")[c].alias(c) for c in MERGED_COLUMNS), "seen")
 
 
 def merge_batch(spark, table_path: str, batch: DataFrame) -> DataFrame:
-    """Append a landed batch to the landed-rows table at `table_path`; return the keyed table."""
-    from trendlens.sources.tables import read_if_written
+    """Upsert a landed batch of raw rows into the keyed table at `table_path`; return the whole table.
 
-    landed = read_if_written(spark, table_path)
-    rows_to_append(landed, batch).write.mode("append").parquet(table_path)
-    return keyed_snapshots(spark.read.parquet(table_path))
+    The table holds one typed row per video and trending day, and digests of
+    the raw rows it was chosen from. Only the buckets of the batch's videos are
+    rewritten. Batches may come in any order and more than once.
+    """
+    digest = F.array(_row_digest(batch)).alias("seen")
+    landed = type_snapshots(batch.withColumn("_seen", digest)).where(F.col("trending_date").isNotNull())
+    landed = landed.select(*MERGED_COLUMNS, F.col("_seen").alias("seen"))
+    table = BucketTable(spark, table_path, "video_id")
+    table.change(landed, MERGED_TYPE, lambda stored: _one_per_day(stored.unionByName(landed)))
+    return table.read(MERGED_TYPE).withColumn("versions", F.size("seen").cast("long")).drop("seen")
 
 
 def keyed_snapshots(landed: DataFrame) -> DataFrame:
