@@ -26,6 +26,9 @@ CASES = [
     (jobs.channel_title_variants, chs.CHANNEL_TITLE_VARIANTS_SQL),
     (jobs.like_ratio_per_channel, chs.LIKE_RATIO_PER_CHANNEL_SQL),
     (jobs.channel_weekly_view_gain, chs.CHANNEL_WEEKLY_VIEW_GAIN_SQL),
+    (jobs.weekly_channel_chart, chs.WEEKLY_CHANNEL_CHART_SQL),
+    (jobs.channel_cohort_retention, chs.CHANNEL_COHORT_RETENTION_SQL),
+    (jobs.category_weekly_share_trend, cs.CATEGORY_WEEKLY_SHARE_TREND_SQL),
     (jobs.category_daily_trending, cs.CATEGORY_DAILY_TRENDING_SQL),
     (jobs.category_share_per_period, cs.CATEGORY_SHARE_PER_PERIOD_SQL),
     (jobs.videos_with_category_changes, cs.VIDEOS_WITH_CATEGORY_CHANGES_SQL),

@@ -161,8 +161,22 @@ def test_reports_from_a_csv_path_equal_those_of_the_table(spark, sf001, tmp_path
         f"{tmp_path}/feed", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     docs.coalesce(1).write.json(f"{tmp_path}/categories")
-    batch_reports.run_reports_from_csv(spark, f"{tmp_path}/feed", f"{tmp_path}/categories", f"{tmp_path}/from_csv")
+    listed = batch_reports.run_reports_from_csv(spark, f"{tmp_path}/feed", f"{tmp_path}/categories", f"{tmp_path}/from_csv").collect()
     batch_reports.write_documents(type_snapshots(raw), category_names(docs), f"{tmp_path}/from_table")
     for name, _, _ in batch_reports.REPORTS:
         written = [spark.read.text(f"{tmp_path}/{side}/{name}.json").collect() for side in ("from_csv", "from_table")]
         assert written[0] == written[1], name
+    videos = _docs(f"{tmp_path}/from_csv")["top_trending_videos"]["videos"]
+    assert [r.entry for r in sorted(listed, key=lambda r: r.position) if r.report == "top_trending_videos"] == [v["video_id"] for v in videos]
+    assert {r.report for r in listed} == set(DOCS) and all(r.entry for r in listed)
+
+
+def test_empty_csv_gives_empty_documents_and_an_existing_output_fails(spark, odd, tmp_path):
+    raw, docs = read_trend_snapshots(spark, odd).drop("ingested_at"), read_category_docs(spark, odd)
+    (tmp_path / "feed.csv").write_text(",".join(raw.columns) + "\n")
+    docs.coalesce(1).write.json(f"{tmp_path}/categories")
+    paths = f"{tmp_path}/feed.csv", f"{tmp_path}/categories", f"{tmp_path}/out"
+    assert batch_reports.run_reports_from_csv(spark, *paths).count() == 0
+    assert all(found[array] == [] for (name, array, _), found in zip(batch_reports.REPORTS, _docs(paths[2]).values(), strict=True))
+    with pytest.raises(AnalysisException):
+        batch_reports.run_reports_from_csv(spark, *paths)

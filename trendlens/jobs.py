@@ -27,6 +27,7 @@ from trendlens.plans import graphs as _graphs
 from trendlens.plans import models as _models
 from trendlens.plans import removals as _removals
 from trendlens.plans import renames as _renames
+from trendlens.plans import sites as _sites
 from trendlens.streaming import feed_streams as _streams
 from trendlens.streaming.sources import feed_files_stream, snapshot_stream
 from trendlens.streaming.tables import run_until_caught_up
@@ -306,6 +307,26 @@ def channel_weekly_view_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chan.channel_weekly_view_gain(typed_feed(spark, tables_dir))
 
 
+def weekly_channel_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 channels that gained most views in each week, with their earlier positions."""
+    return _chan.weekly_channel_chart(typed_feed(spark, tables_dir))
+
+
+def channel_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the channels that first trended in a month, how many trended again in each later month."""
+    return _chan.channel_cohort_retention(typed_feed(spark, tables_dir))
+
+
+def promoted_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web sites that descriptions link to, with the videos, channels and views behind each."""
+    return _sites.promoted_sites(typed_feed(spark, tables_dir))
+
+
+def category_weekly_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's weekly share of video days and its change from the week before."""
+    return _cat.category_weekly_share_trend(typed_feed(spark, tables_dir), names(spark, tables_dir))
+
+
 def category_daily_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and category, distinct videos and their summed views."""
     return _cat.category_daily_trending(typed_feed(spark, tables_dir), names(spark, tables_dir))

@@ -12,6 +12,8 @@ together. A run stopped at any point can simply be run again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,27 +75,48 @@ def document_entries(spark: SparkSession, out_dir: str, schemas: dict | None = N
     return out
 
 
+#: What names an element of each document's array.
+ENTRY_NAMES = ["video_id", "start_date", "start_date", "channel_name", "channel_name", "category_id"]
+
+
+def listed_entries(spark: SparkSession, out_dir: str, schemas: dict) -> DataFrame:
+    """report, position (from 1), entry: what each element of each written document's top-level array is about."""
+    parts = []
+    for (name, array_col, _), entry in zip(REPORTS, ENTRY_NAMES, strict=True):
+        doc = spark.read.schema(schemas[name]).json(f"{out_dir}/{name}.json")
+        listed = doc.select(F.posexplode(F.col(f"{array_col}.{entry}").cast("array<string>")).alias("at", "entry"))
+        parts.append(listed.select(F.lit(name).alias("report"), (F.col("at") + 1).alias("position"), "entry"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_reports(
     spark: SparkSession, files: DataFrame, category_docs: DataFrame, out_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Parse, type once, write the typed feed and the six documents; return entries per report."""
-    return _store_and_report(spark, ingest_feed_csv(files), category_docs, out_dir, mode)
+    schemas = _store_and_report(ingest_feed_csv(files), category_docs, out_dir, mode)
+    return document_entries(spark, out_dir, schemas)
 
 
 def run_reports_from_csv(
     spark: SparkSession, csv_path: str, category_path: str, out_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """run_reports for headered CSV files of any size that share one header, and a category document's path."""
-    feed = type_snapshots(read_snapshots_csv(spark, csv_path))
-    return _store_and_report(spark, feed, read_category_json(spark, category_path), out_dir, mode)
+    """run_reports for headered CSV files that share one header, and a category document's path; return the listed entries.
 
+    An empty field is null, quoted or not. Quoted fields may hold line breaks,
+    so each file is read by one task: split a large feed into several files.
+    """
+    raw = read_snapshots_csv(spark, csv_path)
+    feed = type_snapshots(raw.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns)))
+    schemas = _store_and_report(feed, read_category_json(spark, category_path), out_dir, mode)
+    return listed_entries(spark, out_dir, schemas)
 
-def _store_and_report(spark: SparkSession, typed: DataFrame, category_docs: DataFrame, out_dir: str, mode: str) -> DataFrame:
+
+def _store_and_report(typed: DataFrame, category_docs: DataFrame, out_dir: str, mode: str) -> dict:
+    """Write the typed feed and the six documents over it; return the documents' schemas."""
     feed_path = f"{out_dir}/typed_feed"
     typed.write.mode(mode).parquet(feed_path)
-    feed = spark.read.parquet(feed_path)
-    schemas = write_documents(feed, category_names(category_docs), out_dir, mode)
-    return document_entries(spark, out_dir, schemas)
+    feed = typed.sparkSession.read.schema(typed.schema).parquet(feed_path)
+    return write_documents(feed, category_names(category_docs), out_dir, mode)
 
 
 def refresh_reports(spark: SparkSession, files: DataFrame, category_docs: DataFrame, state_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.functions.calendar import period_start
+from trendlens.functions.calendar import period_start, week_start
 from trendlens.functions.typing import utc_date, utc_hour
 from trendlens.operators.ranking import first_row_per_key
 from trendlens.plans.common import latest_rows, with_category_name
@@ -167,3 +167,23 @@ def publish_hour_histogram(feed: DataFrame) -> DataFrame:
         F.col("published").isNotNull()
     )
     return per_video.groupBy(utc_hour("published").alias("publish_hour")).agg(F.count(F.lit(1)).alias("videos"))
+
+
+def category_weekly_share_trend(feed: DataFrame, names: DataFrame) -> DataFrame:
+    """Per week and category, its share of the week's distinct (video, day, category) triples and the change from the week before.
+
+    Every category has a row in every week that has any; its share may be 0.
+    """
+    triples = feed.where(F.col("trending_date").isNotNull()).select("video_id", "trending_date", "category_id").distinct()
+    counts = triples.groupBy(week_start("trending_date").alias("week_start"), "category_id").agg(F.count(F.lit(1)).alias("video_days"))
+    # The report itself has a row for each pair of a week and a category.
+    pairs = counts.select("week_start").distinct().crossJoin(counts.select("category_id").distinct())
+    filled = counts.unionByName(pairs.withColumn("video_days", F.lit(0).cast("long")))
+    filled = filled.groupBy("week_start", "category_id").agg(F.sum("video_days").alias("video_days"))
+    shares = filled.withColumn("share", F.col("video_days") / F.sum("video_days").over(Window.partitionBy("week_start")))
+    weeks = Window.partitionBy("category_id").orderBy("week_start")
+    week_before = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
+    change = F.when(week_before, F.col("share") - F.lag("share").over(weeks))
+    return with_category_name(shares.withColumn("share_change", change), names).select(
+        "week_start", "category_id", "category_name", "video_days", "share", "share_change"
+    )

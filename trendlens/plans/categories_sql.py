@@ -106,3 +106,16 @@ WITH {TYPED_FEED_SQL},
 v AS (SELECT video_id, min(publish_time) AS p FROM feed GROUP BY 1)
 SELECT CAST(hour(timezone('UTC', p)) AS INTEGER) AS publish_hour, count(*) AS videos FROM v WHERE p IS NOT NULL GROUP BY 1
 """
+
+CATEGORY_WEEKLY_SHARE_TREND_SQL = f"""
+WITH {TYPED_FEED_SQL}, {CATEGORY_NAMES_SQL},
+t AS (SELECT DISTINCT date_trunc('week', trending_date)::DATE AS week_start, video_id, trending_date, category_id FROM feed
+      WHERE trending_date IS NOT NULL),
+g AS (SELECT * FROM (SELECT DISTINCT week_start FROM t), (SELECT DISTINCT category_id FROM t)),
+c AS (SELECT g.week_start, g.category_id, count(t.video_id) AS video_days FROM g
+      LEFT JOIN t ON t.week_start = g.week_start AND t.category_id IS NOT DISTINCT FROM g.category_id GROUP BY ALL),
+s AS (SELECT *, video_days / sum(video_days) OVER (PARTITION BY week_start) AS share FROM c)
+SELECT s.week_start, s.category_id, n.category_name, s.video_days, s.share, s.share - p.share AS share_change
+FROM s LEFT JOIN s p ON p.week_start = s.week_start - 7 AND p.category_id IS NOT DISTINCT FROM s.category_id
+LEFT JOIN names n ON s.category_id = n.category_id
+"""

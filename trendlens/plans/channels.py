@@ -8,7 +8,7 @@ shuffle on the channel key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.calendar import week_start
@@ -19,6 +19,7 @@ from trendlens.plans.reports import like_ratio
 TOP_CHANNELS_PER_CATEGORY = 10
 TOP_RATIO_CHANNELS = 20
 MIN_CHANNEL_VIEWS = 1_000_000
+CHART_LENGTH = 20
 
 
 def channel_summary(feed: DataFrame) -> DataFrame:
@@ -96,3 +97,45 @@ def channel_weekly_view_gain(feed: DataFrame) -> DataFrame:
     return gains.groupBy("channel_title", "week_start").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("gain").alias("total_gain")
     )
+
+
+def weekly_channel_chart(feed: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
+    """Per week, the k channels that gained most views, with their position a week before, their best one and their weeks so far."""
+    gains = channel_weekly_view_gain(feed).where(F.col("channel_title").isNotNull() & F.col("total_gain").isNotNull())
+    chart = top_n_per_group(gains, ["week_start"], [F.col("total_gain").desc(), F.col("channel_title").asc()], k, "position")
+    # The chart has k rows a week, so a channel's window holds one row for each of its weeks.
+    weeks = Window.partitionBy("channel_title").orderBy("week_start")
+    so_far = weeks.rowsBetween(Window.unboundedPreceding, 0)
+    week_before = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
+    return chart.select(
+        "week_start",
+        F.col("position").cast("int").alias("position"),
+        "channel_title",
+        "total_gain",
+        F.when(week_before, F.lag("position").over(weeks)).cast("int").alias("previous_position"),
+        F.min("position").over(so_far).cast("int").alias("peak_position"),
+        F.count(F.lit(1)).over(so_far).cast("int").alias("weeks_on_chart"),
+    )
+
+
+def channel_cohort_retention(feed: DataFrame) -> DataFrame:
+    """Per month in which channels first trended, and month since then: how many of these channels trended in it, zeros included."""
+    months = (
+        feed.where(F.col("trending_date").isNotNull() & F.col("channel_title").isNotNull())
+        .select("channel_title", F.trunc("trending_date", "month").alias("month"))
+        .distinct()
+    )
+    # A channel's window holds one row a month.
+    cohort = F.min("month").over(Window.partitionBy("channel_title"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = months.withColumn("cohort_month", cohort).groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("channels"))
+    # From here on there is one row for each pair of months at most.
+    last = F.max(F.add_months("cohort_month", F.col("months_since"))).over(Window.partitionBy())
+    size = F.col("channels").alias("cohort_size")
+    grid = counts.withColumn("last_month", last).where("months_since = 0").select(
+        "cohort_month", size, F.explode(F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))).alias("months_since")
+    )
+    channels = F.coalesce("channels", F.lit(0)).alias("channels")
+    return grid.join(counts, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", channels, (channels / F.col("cohort_size")).alias("retention")
+    )

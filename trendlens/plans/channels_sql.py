@@ -50,3 +50,29 @@ g AS (SELECT channel_title, video_id, date_trunc('week', trending_date)::DATE AS
       FROM feed WHERE trending_date IS NOT NULL GROUP BY ALL HAVING count(*) >= 2)
 SELECT channel_title, week_start, count(*) AS videos, sum(gain)::BIGINT AS total_gain FROM g GROUP BY ALL
 """
+
+WEEKLY_CHANNEL_CHART_SQL = f"""
+WITH {TYPED_FEED_SQL},
+g AS (SELECT channel_title, video_id, date_trunc('week', trending_date)::DATE AS week_start, max(views) - min(views) AS gain
+      FROM feed WHERE trending_date IS NOT NULL AND channel_title IS NOT NULL GROUP BY ALL HAVING count(*) >= 2),
+t AS (SELECT channel_title, week_start, sum(gain)::BIGINT AS total_gain FROM g GROUP BY ALL HAVING total_gain IS NOT NULL),
+c AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY total_gain DESC, channel_title)::INTEGER AS position
+      FROM t QUALIFY position <= 20)
+SELECT c.week_start, c.position, c.channel_title, c.total_gain, p.position AS previous_position,
+       (SELECT min(e.position) FROM c e WHERE e.channel_title = c.channel_title AND e.week_start <= c.week_start) AS peak_position,
+       (SELECT count(*)::INTEGER FROM c e WHERE e.channel_title = c.channel_title AND e.week_start <= c.week_start) AS weeks_on_chart
+FROM c LEFT JOIN c p ON p.channel_title = c.channel_title AND p.week_start = c.week_start - 7
+"""
+
+CHANNEL_COHORT_RETENTION_SQL = f"""
+WITH {TYPED_FEED_SQL},
+m AS (SELECT DISTINCT channel_title, date_trunc('month', trending_date)::DATE AS month FROM feed
+      WHERE trending_date IS NOT NULL AND channel_title IS NOT NULL),
+f AS (SELECT channel_title, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT *, unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM m)) + 1))::INTEGER AS months_since FROM s)
+SELECT cohort_month, months_since, cohort_size, count(m.channel_title) AS channels, count(m.channel_title) / cohort_size AS retention
+FROM g JOIN f USING (cohort_month)
+LEFT JOIN m ON m.channel_title = f.channel_title AND date_diff('month', cohort_month, m.month) = months_since
+GROUP BY cohort_month, months_since, cohort_size
+"""
