@@ -120,3 +120,11 @@ def test_growth_clusters_separate_made_up_shapes(spark):
     fast = {got[f"v{i}"] for i in range(0, 80, 2)}
     slow = {got[f"v{i}"] for i in range(1, 80, 2)}
     assert len(fast) == 1 and len(slow) == 1 and fast != slow
+
+
+def test_an_empty_feed_gives_no_forecasts_and_no_clusters(spark, sf001):
+    from trendlens import jobs
+    from trendlens.plans.models import forecast_next_day_views, video_growth_clusters
+
+    feed = jobs.typed_feed(spark, sf001).limit(0)
+    assert forecast_next_day_views(feed).count() == video_growth_clusters(feed).count() == 0

@@ -178,3 +178,12 @@ def test_an_empty_feed_gives_an_empty_table_of_the_same_columns(spark, sf001, tm
     empty = job(spark, str(tmp_path))
     assert empty.count() == 0
     assert empty.columns == job(spark, sf001).columns
+
+
+def test_descending_text_key_tells_all_texts_apart(spark):
+    from trendlens.streaming.tables import descending_text_key
+
+    texts = ["", "a", "ab", "b", "é", "x 🎉", "x 🎈", "x", "日本", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [r.t for r in rows.orderBy(descending_text_key(F.col("t")).desc()).collect()]
+    assert found == [*sorted((t for t in texts if t is not None), key=lambda t: t.encode()), None]

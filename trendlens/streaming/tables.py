@@ -47,15 +47,12 @@ def run_until_caught_up(writer) -> None:
 def descending_text_key(c: Column) -> Column:
     """A key that sorts texts in reverse (and null first), for use inside max(struct(...)).
 
-    Each character becomes minus (code point + 1) and a trailing 0 ends
-    the text, so a prefix sorts after its extensions, just as a shorter
-    text sorts before its extensions in ascending order.
+    The hexadecimal digits of the text's bytes, each turned round. The final
+    G is larger than any digit, so a prefix sorts after its extensions, just
+    as a shorter text sorts before its extensions in ascending order.
     """
-    chars = F.split(c, "(?!^)")
-    codes = F.transform(chars, lambda ch: -(F.ascii(ch) + 1))
-    return F.when(c.isNull(), F.array().cast("array<int>")).otherwise(
-        F.concat(F.when(c == "", F.array().cast("array<int>")).otherwise(codes), F.array(F.lit(0)))
-    )
+    turned = F.translate(F.hex(c.cast("binary")), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.coalesce(F.concat(turned, F.lit("G")), F.lit(""))
 
 
 # Every this many micro-batches an upsert log gets a compacted snapshot.
