@@ -7,6 +7,7 @@ from trendlens import jobs
 from trendlens.plans import categories_sql as cs
 from trendlens.plans import channels_sql as chs
 from trendlens.plans import feed_quality_sql as fq
+from trendlens.plans import runs_sql as rs
 from trendlens.plans import tags_sql as ts
 from trendlens.plans import videos_sql as vs
 
@@ -48,6 +49,10 @@ CASES = [
     (jobs.dedupe_snapshots, fq.DEDUPE_SNAPSHOTS_SQL),
     (jobs.duplicate_day_report, fq.DUPLICATE_DAY_REPORT_SQL),
     (jobs.late_arrival_report, fq.LATE_ARRIVAL_REPORT_SQL),
+    (jobs.feed_totals, rs.FEED_TOTALS_SQL),
+    (jobs.trending_survival, rs.TRENDING_SURVIVAL_SQL),
+    (jobs.fill_daily_views, rs.FILL_DAILY_VIEWS_SQL),
+    (jobs.strongest_rivals, rs.STRONGEST_RIVALS_SQL),
     (jobs.merge_daily_snapshots, fq.MERGE_DAILY_SNAPSHOTS_SQL),
 ]
 

@@ -27,7 +27,10 @@ from trendlens.plans import graphs as _graphs
 from trendlens.plans import models as _models
 from trendlens.plans import removals as _removals
 from trendlens.plans import renames as _renames
+from trendlens.plans import runs as _runs
 from trendlens.plans import sites as _sites
+from trendlens.plans import tag_sets as _tag_sets
+from trendlens.plans import totals as _totals
 from trendlens.streaming import feed_streams as _streams
 from trendlens.streaming.sources import feed_files_stream, snapshot_stream
 from trendlens.streaming.tables import run_until_caught_up
@@ -456,6 +459,31 @@ def channel_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _renames.longest_rename_chains(_renames.channel_renames(typed_archive(spark, tables_dir)))
 
 
+def feed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos, video days and peak views by every mix of week, category and channel, with all subtotals."""
+    return _totals.feed_totals(typed_feed(spark, tables_dir))
+
+
+def trending_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the chance that a video trends for more than a number of days."""
+    return _runs.trending_survival(typed_feed(spark, tables_dir))
+
+
+def fill_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily view series per video without holes."""
+    return _runs.fill_daily_views(typed_feed(spark, tables_dir))
+
+
+def strongest_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per video, how many videos of its category trended while it did, and the strongest of them."""
+    return _runs.strongest_rivals(typed_feed(spark, tables_dir))
+
+
+def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more tags that many videos carry together."""
+    return _tag_sets.frequent_tag_sets(typed_feed(spark, tables_dir))
+
+
 # ---- approximate answers
 
 
