@@ -27,9 +27,11 @@ from trendlens.plans import graphs as _graphs
 from trendlens.plans import models as _models
 from trendlens.plans import removals as _removals
 from trendlens.plans import renames as _renames
+from trendlens.plans import report_changes as _changes
 from trendlens.plans import runs as _runs
 from trendlens.plans import sites as _sites
 from trendlens.plans import tag_sets as _tag_sets
+from trendlens.plans import tag_summaries as _tag_summaries
 from trendlens.plans import totals as _totals
 from trendlens.streaming import feed_streams as _streams
 from trendlens.streaming.sources import feed_files_stream, snapshot_stream
@@ -484,9 +486,27 @@ def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tag_sets.frequent_tag_sets(typed_feed(spark, tables_dir))
 
 
+def report_changes(
+    spark: SparkSession, tables_dir: str, old: str = "2026-05-01T00:00:00Z", new: str = "2026-06-01T00:00:00Z"
+) -> DataFrame:
+    """What changed in the six reports between the feed as it stood at one moment and at another."""
+    feed = typed_feed(spark, tables_dir)
+    editions = [feed.where(F.col("ingested_at") < F.lit(moment).cast("timestamp")) for moment in (old, new)]
+    return _changes.report_changes(*editions, names(spark, tables_dir))
+
+
 # ---- approximate answers
 
 
+def daily_tag_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a small tag summary of each trending day, then list each period's leading tags from the summaries alone."""
+    from trendlens.session import new_work_dir
+
+    path = new_work_dir(spark, "tag-summaries")
+    _tag_summaries.write_day_summaries(typed_feed(spark, tables_dir), path)
+    return _tag_summaries.leading_tags_per_period(spark.read.parquet(path))
+
+
 def approx_distinct_channels_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, estimated distinct channels and videos (HLL sketches)."""
     return _approx.approx_distinct_channels_per_day(typed_feed(spark, tables_dir))
