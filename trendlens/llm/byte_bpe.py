@@ -40,8 +40,8 @@ PRETOKEN = regex.compile(SPLIT_PATTERN)
 SPACE_CHARACTERS = frozenset(x for x in map(chr, range(0x3001)) if regex.match(r"\s", x))
 #: Bytes of text whose new pre-tokens are encoded in one query.
 BLOCK = 1 << 20
-#: Distinct pre-tokens whose ids a task remembers; then it starts afresh.
-REMEMBERED = 100_000
+#: Distinct pre-tokens whose ids a task remembers, about 80 MB; then it starts afresh.
+REMEMBERED = 400_000
 #: Megabytes that a query may take, and bytes more for each byte to be encoded. Nothing spills to the worker's own disk.
 MEMORY = 100
 MEMORY_PER_BYTE = 400
@@ -234,7 +234,7 @@ class Codec:
         cut = [PRETOKEN.findall(x) for x in texts]
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        new = list({w for parts in cut for w in parts if w not in self.words})
+        new = list(set().union(*cut) - self.words.keys())
         self.words.update(zip(new, self.merge(new), strict=True))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, parts)), np.int32) for parts in cut]
 
