@@ -8,7 +8,8 @@ import pytest
 from tests.oracle import duck_rows
 from trendlens import jobs
 from trendlens.operators.graph import connected_components
-from trendlens.operators.similarity import jaccard_pairs
+from trendlens.operators.similarity import candidate_pairs, equal_sets, jaccard_pairs
+from trendlens.plans.graphs import channel_tag_similarity_components
 from trendlens.plans.reports_sql import TYPED_FEED_SQL
 from trendlens.plans.tags_sql import _TAGS
 
@@ -77,6 +78,40 @@ def test_jaccard_pairs_match_all_pairs(spark):
     assert got == expected
 
 
+def test_sets_with_little_in_common_are_no_candidates(spark):
+    # 200 made-up sets of 20 tokens: one of five that 40 sets share, the others common to all or the set's own.
+    sets = {f"s{i:03d}": {f"shared{i % 5}", *(f"all{k}" for k in range(6)), *(f"own{i}-{k}" for k in range(13))}
+            for i in range(200)}
+    sets["s200"] = sets["s000"] - {"own0-0"} | {"other"}
+    members = spark.createDataFrame([(k, t) for k, v in sets.items() for t in v], "set_id string, token string")
+    assert [(r.a, r.b) for r in candidate_pairs(members, 0.3).collect()] == [("s000", "s200")]
+    assert [tuple(r) for r in jaccard_pairs(members, 0.3).collect()] == [("s000", "s200", 19 / 21)]
+
+
+def test_equal_sets_have_one_first(spark):
+    sets = {"b": "xy", "a": "yx", "c": "x", "d": "xyz", "e": "zyx"}
+    members = spark.createDataFrame([(k, t) for k, v in sets.items() for t in v], "set_id string, token string")
+    got = {r.set_id: r.first for r in equal_sets(members).select("set_id", "first").collect()}
+    assert got == {"a": "a", "b": "a", "c": "c", "d": "d", "e": "d"}
+
+
+def test_channels_with_the_same_tags_are_not_compared_with_each_other(spark, monkeypatch):
+    """300 channels carry the same tags and one nearly the same: one community, few sets to compare."""
+    compared = []
+
+    def counted(members, threshold):
+        compared.append(members.select("set_id").distinct().count())
+        return jaccard_pairs(members, threshold)
+
+    monkeypatch.setattr("trendlens.plans.graphs.jaccard_pairs", counted)
+    rows = [(f"c{i:03d}", "one|two|three|four|five|six") for i in range(300)]
+    rows += [("near", "one|two|three|four|five"), ("far", "a|b|c|d|e"), ("few", "one|two")]
+    feed = spark.createDataFrame(rows, "channel_title string, tags string")
+    got = {tuple(r) for r in channel_tag_similarity_components(feed).collect()}
+    assert got == {(f"c{i:03d}", "c000", 301, 6) for i in range(300)} | {("near", "c000", 301, 5), ("far", "far", 1, 5)}
+    assert compared == [3]
+
+
 CHANNEL_TAGS = f"""
 WITH {TYPED_FEED_SQL}, {_TAGS.replace("SELECT video_id, trending_date,", "SELECT video_id, trending_date, channel_title,", 2)}
 SELECT DISTINCT channel_title, tag FROM tags_ok WHERE channel_title IS NOT NULL

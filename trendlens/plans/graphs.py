@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from trendlens.functions.tags import normalized_tags
 from trendlens.operators.graph import connected_components, weighted_pagerank
 from trendlens.operators.ranking import top_k
-from trendlens.operators.similarity import jaccard_pairs
+from trendlens.operators.similarity import equal_sets, jaccard_pairs
 from trendlens.plans.tags import tag_cooccurrence_counts, video_tag_pairs
+from trendlens.session import written
 
 MIN_CHANNEL_TAGS = 5
 CHANNEL_SIMILARITY = 0.5
@@ -53,14 +54,23 @@ def channel_tag_sets(feed: DataFrame) -> DataFrame:
 def channel_tag_similarity_components(
     feed: DataFrame, min_tags: int = MIN_CHANNEL_TAGS, threshold: float = CHANNEL_SIMILARITY
 ) -> DataFrame:
-    """Communities of channels linked by tag-vocabulary Jaccard similarity >= threshold."""
-    members = channel_tag_sets(feed)
+    """Communities of channels linked by tag-vocabulary Jaccard similarity >= threshold.
+
+    Channels with the same tags are linked to the first of them, which alone
+    is compared with other channels.
+    """
+    members = written(channel_tag_sets(feed), "channel-tags")
     counts = members.groupBy("channel_title").agg(F.count(F.lit(1)).alias("tags"))
     taking_part = counts.where(F.col("tags") >= min_tags)
     sets = members.join(taking_part.select("channel_title"), "channel_title").select(
         F.col("channel_title").alias("set_id"), F.col("tag").alias("token")
     )
-    links = jaccard_pairs(sets, threshold).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    same = written(equal_sets(sets), "equal-sets")
+    firsts = same.where(F.col("set_id") == F.col("first")).select("set_id")
+    different = written(sets.join(firsts, "set_id"), "different-sets")
+    links = jaccard_pairs(different, threshold).select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        same.select(F.col("first").alias("src"), F.col("set_id").alias("dst"))
+    )
     comp = connected_components(taking_part.select(F.col("channel_title").alias("node")), links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").join(
