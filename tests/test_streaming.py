@@ -3,7 +3,9 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +101,40 @@ def test_ingest_feed_files_stream_equals_batch(spark, odd):
     assert_same(got, want, "stream ingest")
 
 
+def _as_folder(table, tables_dir, name, parts=3):
+    """Store a table as a folder of part files."""
+    folder = os.path.join(tables_dir, f"{name}.parquet")
+    os.makedirs(folder)
+    size = -(-table.num_rows // parts) or 1
+    for i in range(parts):
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i}.parquet"))
+
+
+def test_ingest_from_a_table_of_several_part_files(spark, scratch):
+    # Landing files made up for this test.
+    files = [(f"day{i}.csv", datetime(2026, 5, i, 6), f"video_id,trending_date,views\nv{i},26.0{i}.05,{i}00\n")
+             for i in range(1, 8)]
+    columns = dict(zip(("file_name", "landed_at", "body"), map(list, zip(*files))))
+    _as_folder(pa.table(columns), scratch, "feed_files")
+    got = jobs.stream_ingest_feed_files(spark, scratch)
+    assert {(r.file_name, r.video_id, r.views) for r in got.collect()} == {
+        (f"day{i}.csv", f"v{i}", i * 100) for i in range(1, 8)}
+    want = jobs.ingest_feed_csv(spark, scratch)
+    assert got.dtypes == want.dtypes
+    assert_same(got.collect(), want.collect(), "ingest from part files")
+
+
+def test_ingest_without_landing_files(spark, odd, scratch):
+    _as_folder(pq.read_table(f"{odd}/feed_files.parquet").slice(0, 0), scratch, "feed_files", parts=1)
+    assert jobs.stream_ingest_feed_files(spark, scratch).collect() == []
+
+
+def test_snapshots_from_a_table_of_several_part_files(spark, odd, scratch):
+    _as_folder(pq.read_table(f"{odd}/trend_snapshots.parquet"), scratch, "trend_snapshots")
+    got = jobs.stream_dedupe_snapshots(spark, scratch).collect()
+    assert_same(got, duck_rows(odd, q.STREAM_DEDUPE_SNAPSHOTS_SQL), "dedupe from part files")
+
+
 @pytest.mark.parametrize("job,sql", [
     (jobs.stream_dedupe_snapshots, q.STREAM_DEDUPE_SNAPSHOTS_SQL),
     (jobs.stream_late_rows_quarantine, q.STREAM_LATE_ROWS_QUARANTINE_SQL),

@@ -26,6 +26,13 @@ from trendlens.streaming.tables import current_state, descending_text_key, read_
 LATENESS_DAYS = 4  # a day's rows count if they land before the day plus 4 days, 00:00 UTC
 WEEK_CLOSE_DAYS = 10  # a week's rows count if they land before its Monday plus 7 + 3 days
 
+# Schema of the typed rows that landing files are parsed into.
+INGESTED_DDL = (
+    "file_name string, video_id string, trending_date date, title string, channel_title string, category_id string, "
+    "publish_time timestamp, tags string, views long, likes long, dislikes long, comment_count long, "
+    "description string"
+)
+
 
 def _day_start(d):
     """The instant 00:00 UTC of a date, independent of the session time zone."""
@@ -47,7 +54,7 @@ def start_ingest_feed_files(files: DataFrame, out: str):
 
 
 def read_ingested_feed(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/feed")
+    return spark.read.schema(INGESTED_DDL).parquet(f"{out}/feed")
 
 
 # ---------------------------------------------------------------- exact repeats

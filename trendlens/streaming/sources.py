@@ -24,6 +24,15 @@ def _reader(spark: SparkSession, ddl: str, file_glob: str | None, max_files_per_
     return reader
 
 
+def stored_table(tables_dir: str, name: str) -> str:
+    """The path from which to stream a stored table, be it one Parquet file or a folder of part files.
+
+    A file stream takes a plain path for a folder; a pattern, here with one
+    alternative, matches either.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def snapshot_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
